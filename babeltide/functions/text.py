@@ -28,7 +28,9 @@ SENTENCE_PATTERN = (
     r"[^.!?\n\r" + WHITE_SPACE_CLASS + r"][^.!?\n\r]*[.!?]*"
 )
 
-EMPTY_STRING_ARRAY = F.array().cast("array<string>")
+
+def empty_string_array() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -65,7 +67,7 @@ def normalize_channel(c: Column | str) -> Column:
 
 def drop_trailing_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return, the remnant of a CRLF line end."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def clean_text(c: Column | str) -> Column:
@@ -90,7 +92,7 @@ def char_windows(c: Column | str, window: int = 6, step: int = 3) -> Column:
     """Array of character windows; null or empty text gives an empty array."""
     return F.coalesce(
         F.regexp_extract_all(_col(c), F.lit(window_pattern(window, step)), 1),
-        EMPTY_STRING_ARRAY,
+        empty_string_array(),
     )
 
 
@@ -107,7 +109,7 @@ CLEAN_SQL = "trim(upper(regexp_replace({expr}, '[0-9]', '')))"
 
 def words(c: Column | str, lower: bool = True) -> Column:
     """Words of a text in order, lower-cased with the full Unicode mapping."""
-    found = F.coalesce(F.regexp_extract_all(_col(c), F.lit(WORD_PATTERN), 0), EMPTY_STRING_ARRAY)
+    found = F.coalesce(F.regexp_extract_all(_col(c), F.lit(WORD_PATTERN), 0), empty_string_array())
     return F.transform(found, lambda w: F.lower(w)) if lower else found
 
 
@@ -116,20 +118,20 @@ def word_and_gap_pieces(c: Column | str) -> Column:
     gives the text back."""
     return F.coalesce(
         F.regexp_extract_all(_col(c), F.lit(f"{WORD_PATTERN}|[^\\p{{L}}\\p{{M}}\\p{{N}}_]+"), 0),
-        EMPTY_STRING_ARRAY,
+        empty_string_array(),
     )
 
 
 def sentences(c: Column | str, pattern: str = SENTENCE_PATTERN) -> Column:
     """Sentences of a text in order, terminators attached; text between
     sentences is dropped.  Null gives an empty array."""
-    return F.coalesce(F.regexp_extract_all(_col(c), F.lit(pattern), 0), EMPTY_STRING_ARRAY)
+    return F.coalesce(F.regexp_extract_all(_col(c), F.lit(pattern), 0), empty_string_array())
 
 
 def white_space_words(c: Column | str) -> Column:
     """Maximal runs of non-white-space characters."""
     return F.coalesce(
-        F.regexp_extract_all(_col(c), F.lit(f"[^{WHITE_SPACE_CLASS}]+"), 0), EMPTY_STRING_ARRAY
+        F.regexp_extract_all(_col(c), F.lit(f"[^{WHITE_SPACE_CLASS}]+"), 0), empty_string_array()
     )
 
 
@@ -139,7 +141,7 @@ def chunk_words(word_array: Column, max_words: int | Column) -> Column:
     n = F.size(word_array)
     m = max_words if isinstance(max_words, Column) else F.lit(max_words)
     n_chunks = F.ceil(n / m).cast("int")
-    return F.when(n <= 0, EMPTY_STRING_ARRAY).otherwise(
+    return F.when(n <= 0, empty_string_array()).otherwise(
         F.transform(
             F.sequence(F.lit(0), n_chunks - 1),
             lambda i: F.array_join(F.slice(word_array, i * m + 1, m), " "),

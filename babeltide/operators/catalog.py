@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from babeltide.functions.text import (
-    EMPTY_STRING_ARRAY,
+    empty_string_array,
     blank_to_null,
     strip_controls,
     strip_white_space,
@@ -43,7 +43,7 @@ def normalize_hint(c: Column | str) -> Column:
 
 def _split_items(c: Column) -> Column:
     items = F.transform(F.split(c, ":::"), lambda x: strip_controls(x))
-    return F.coalesce(F.filter(items, lambda x: x != ""), EMPTY_STRING_ARRAY)
+    return F.coalesce(F.filter(items, lambda x: x != ""), empty_string_array())
 
 
 def _literal_map(pairs: dict[str, object]) -> Column:

@@ -1,9 +1,11 @@
 """CSV export and import that keep text values exactly.
 
 Every field is quoted and written without whitespace trimming, so line
-breaks, carriage returns, quotes, separators and padding survive; an empty
-string is written as ``""`` and a null as nothing, which keeps them apart
-when read back.  Reading allows values that span lines.
+breaks, carriage returns, quotes, separators and padding survive.  Spark
+reads both an unquoted empty field and ``""`` as null by default, so a null
+is written as a private-use marker character instead; an empty string stays
+``""`` and reads back as an empty string.  (A value consisting of exactly
+the marker would read back as null.)  Reading allows values that span lines.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+NULL_MARKER = "\ue000"
+
 WRITE_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
@@ -19,6 +23,7 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "nullValue": NULL_MARKER,
 }
 
 READ_OPTIONS = {
@@ -30,6 +35,7 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
     "mode": "FAILFAST",
     "enforceSchema": "false",
+    "nullValue": NULL_MARKER,
 }
 
 

@@ -25,8 +25,16 @@ from babeltide.streaming.sources import (
 )
 
 
-def _root(spark: SparkSession, name: str, base: str) -> str:
-    return job_path(spark, "streams", name, dataset_key(base))
+def _root(spark: SparkSession, name: str, base: str, source: str | None) -> str:
+    return job_path(spark, "streams", name, dataset_key(source or base))
+
+
+def _arrivals(spark: SparkSession, base: str, source: str | None) -> DataFrame:
+    """The table folder's submissions file, or a landing folder of
+    submission files taken one file per micro-batch."""
+    if source is None:
+        return submission_stream(spark, base)
+    return submission_stream(spark, source, glob=None, max_files_per_trigger=1)
 
 
 def tag_revisions(stream: DataFrame, model: PipelineModel, sink: str, checkpoint: str) -> None:
@@ -50,8 +58,8 @@ def tag_revisions(stream: DataFrame, model: PipelineModel, sink: str, checkpoint
 
 def stream_tag_submissions(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
     """Tag arriving submissions with stored detector 1, one row per revision."""
-    root = _root(spark, "tag", base)
-    stream = submission_stream(spark, source or base)
+    root = _root(spark, "tag", base, source)
+    stream = _arrivals(spark, base, source)
     tag_revisions(stream, common.stored_detector(spark, base, 1), root + "/out", root + "/checkpoint")
     return spark.read.parquet(root + "/out").select("sub_id", "rev", "account_id", "received_at", "lang")
 
@@ -90,8 +98,8 @@ def hourly_counts(
 
 def stream_language_counts_hourly(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
     """New messages per creation hour and detected language, late rows dropped."""
-    root = _root(spark, "hourly", base)
-    hourly_counts(submission_stream(spark, source or base), common.stored_detector(spark, base, 1),
+    root = _root(spark, "hourly", base, source)
+    hourly_counts(_arrivals(spark, base, source), common.stored_detector(spark, base, 1),
                   root + "/changelog", root + "/checkpoint")
     return latest_per_key(spark, root + "/changelog", ["window_start", "lang"]).select(
         "window_start", "lang", "n_messages"
@@ -130,8 +138,8 @@ def first_language_summary(changelog: DataFrame) -> DataFrame:
 
 def stream_first_language_per_account(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
     """First time each account writes in each detected language."""
-    root = _root(spark, "first-language", base)
-    first_language_changelog(submission_stream(spark, source or base),
+    root = _root(spark, "first-language", base, source)
+    first_language_changelog(_arrivals(spark, base, source),
                              common.stored_detector(spark, base, 1),
                              root + "/changelog", root + "/checkpoint")
     return first_language_summary(spark.read.parquet(root + "/changelog"))
@@ -142,7 +150,7 @@ def stream_translate_upsert(spark: SparkSession, base: str, source: str | None =
 
     Each micro-batch is merged into a versioned table whose log records the
     batch ids already applied, so a replayed micro-batch is not applied twice."""
-    root = _root(spark, "translate-upsert", base)
+    root = _root(spark, "translate-upsert", base, source)
     model = common.stored_detector(spark, base, 1)
     models = tr.english_models(common.table(spark, base, "mt_models"))
     lexicon = common.table(spark, base, "lexicon")
@@ -158,6 +166,6 @@ def stream_translate_upsert(spark: SparkSession, base: str, source: str | None =
         rows = batch.withColumn("batch", F.lit(f"micro-batch-{batch_id}"))
         apply_batches(spark, root + "/table", rows, "batch", prepare, "sub_id", "rev")
 
-    stream = submission_stream(spark, source or base).select("sub_id", "rev", "body")
+    stream = _arrivals(spark, base, source).select("sub_id", "rev", "body")
     run_to_end(stream.writeStream.foreachBatch(merge).option("checkpointLocation", root + "/checkpoint"))
     return read_current(spark, root + "/table")

@@ -47,6 +47,7 @@ PROB_COL = "__bt_prob"
 PRED_COL = "__bt_pred"
 CLASS_COL = "__bt_class"
 LANG_COL = "__bt_lang"
+EMPTY_COL = "__bt_empty"
 LABEL_COL = "__bt_label"
 
 # Model rows hold at most a few million weights; a stored model larger than
@@ -77,10 +78,21 @@ def feature_stages(fs: FeatureSettings) -> list:
     ]
 
 
-def head_stages(labels: list[str]) -> list:
+def no_windows_sql(fs: FeatureSettings) -> str:
+    """True when the text yields no windows.
+
+    Tested on the text itself rather than on the window array, so the window
+    regex runs once per row (inside hashing) instead of twice.  Cleaned text
+    is empty exactly when the text holds only ASCII digits and spaces."""
+    if fs.clean:
+        return f"({TEXT_COL} IS NULL OR NOT {TEXT_COL} RLIKE '[^0-9 ]')"
+    return f"(coalesce(length({TEXT_COL}), 0) = 0)"
+
+
+def head_stages(labels: list[str], fs: FeatureSettings) -> list:
     no_windows = SQLTransformer(
         statement=(
-            f"SELECT *, CASE WHEN size({TOKENS_COL}) = 0 THEN 0 "
+            f"SELECT *, {no_windows_sql(fs)} AS {EMPTY_COL}, CASE WHEN {no_windows_sql(fs)} THEN 0 "
             f"ELSE CAST({PRED_COL} AS INT) END AS {CLASS_COL} FROM __THIS__"
         )
     )
@@ -98,7 +110,7 @@ def classifier_params() -> dict:
 
 
 def assemble(fs: FeatureSettings, classifier, labels: list[str]) -> PipelineModel:
-    return PipelineModel(stages=[*feature_stages(fs), classifier, *head_stages(labels)])
+    return PipelineModel(stages=[*feature_stages(fs), classifier, *head_stages(labels, fs)])
 
 
 def mlp_from_weights(
@@ -219,7 +231,7 @@ def tag(
         ranked = F.sort_array(
             F.transform(probs, lambda p, i: F.struct((-p).alias("neg"), i.alias("idx")))
         )
-        has = F.size(TOKENS_COL) > 0
+        has = ~F.col(EMPTY_COL)
         top = -ranked[0]["neg"]
         second = -ranked[1]["neg"]
         extra += [

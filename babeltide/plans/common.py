@@ -30,10 +30,17 @@ def corpus_split(spark: SparkSession, base: str, split: str) -> DataFrame:
     return corpus(spark, base).where(f"split = '{split}'")
 
 
+_DETECTORS: dict[tuple, PipelineModel] = {}
+
+
 def stored_detector(spark: SparkSession, base: str, model_id: int) -> PipelineModel:
-    return det.stored_detector(
-        spark, table(spark, base, "detectors"), table(spark, base, "detector_weights"), model_id
-    )
+    """A stored detector, built once per Spark application and table folder."""
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), model_id)
+    if key not in _DETECTORS:
+        _DETECTORS[key] = det.stored_detector(
+            spark, table(spark, base, "detectors"), table(spark, base, "detector_weights"), model_id
+        )
+    return _DETECTORS[key]
 
 
 def latest(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:

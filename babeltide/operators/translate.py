@@ -56,21 +56,36 @@ def translate_pairs(pairs: DataFrame, models: DataFrame, lexicon: DataFrame) ->
     """Translate distinct ``(lang, sentence)`` pairs whose language has a model.
 
     Returns ``lang, sentence, translation``; a word without an entry, and
-    every space and punctuation mark, stays as it is."""
+    every space and punctuation mark, stays as it is.
+
+    A sentence is exploded into its pieces for the lexicon lookup.  The
+    exploded rows carry a content key (language, MD5 and length of the
+    sentence) instead of the sentence, and only piece 0 carries the text
+    itself, so a long sentence costs memory in proportion to its length,
+    not to its length times its number of pieces."""
     routed = pairs.join(F.broadcast(models.select("lang", "model_id")), "lang")
-    pieces = routed.select(
-        "lang", "sentence", "model_id",
-        F.posexplode(word_and_gap_pieces("sentence")).alias("pos", "piece"),
+    pieces = F.transform(
+        word_and_gap_pieces("sentence"),
+        lambda p, i: F.struct(
+            i.alias("pos"), p.alias("piece"), F.when(i == 0, F.col("sentence")).alias("text")
+        ),
     )
+    exploded = routed.select(
+        "lang", "model_id",
+        F.md5("sentence").alias("h"), F.length("sentence").alias("n"),
+        F.explode(pieces).alias("x"),
+    ).select("lang", "model_id", "h", "n", "x.*")
     is_word = F.col("piece").rlike("^" + WORD_PATTERN)
-    keyed = pieces.withColumn("key", F.when(is_word, F.lower("piece")))
+    keyed = exploded.withColumn("key", F.when(is_word, F.lower("piece")))
     looked_up = join_bounded(keyed, model_lexicon(lexicon, models), ["model_id", "key"], "left")
     out_piece = F.coalesce(F.col("translation"), F.col("piece"))
-    rebuilt = looked_up.groupBy("lang", "sentence").agg(
-        F.array_sort(F.collect_list(F.struct("pos", out_piece.alias("p")))).alias("ps")
+    rebuilt = looked_up.groupBy("lang", "h", "n").agg(
+        F.array_sort(F.collect_list(F.struct("pos", out_piece.alias("p"), "text"))).alias("ps")
     )
     return rebuilt.select(
-        "lang", "sentence", F.array_join(F.transform("ps", lambda x: x["p"]), "").alias("translation")
+        "lang",
+        F.col("ps")[0]["text"].alias("sentence"),
+        F.array_join(F.transform("ps", lambda x: x["p"]), "").alias("translation"),
     )
 
 

@@ -194,13 +194,23 @@ def classifier_of(model: PipelineModel):
     return model.stages[3]
 
 
-def save_detector(model: PipelineModel, path: str) -> None:
-    """Save, replacing any earlier model at ``path``."""
-    model.write().overwrite().save(path)
+def save_detector(model: PipelineModel, path: str) -> str:
+    """Save as a new published version below ``path``; a later save
+    replaces it for readers without deleting the earlier files."""
+    from babeltide.sources.versions import new_version, publish
+
+    version = new_version(path)
+    model.write().save(version)
+    publish(SparkSession.getActiveSession(), path, version)
+    return version
 
 
 def load_detector(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load the latest version saved below ``path`` (or a plain model folder)."""
+    from babeltide.sources.versions import current
+
+    version = current(SparkSession.getActiveSession(), path)
+    return PipelineModel.load(version or path)
 
 
 def tag(

@@ -1,7 +1,7 @@
 """Keyed upserts into a versioned Parquet table, highest revision wins.
 
-The table lives in ``<root>/v=<n>`` folders plus a ``<root>/_log`` table of
-committed versions and the batch ids each one applied.  A run:
+The table lives in ``<root>/v=<n>-<run>`` folders plus a ``<root>/_log``
+table of committed versions, their folders and the batch ids each applied.  A run:
 
 1. reads the log to find the current version and the applied batches;
 2. keeps only the incoming rows of batches not applied yet;
@@ -31,17 +31,18 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None]:
+def current_version(spark: SparkSession, root: str) -> tuple[int | None, str | None, DataFrame | None]:
+    """Number and folder of the latest committed version, and the log."""
     log = _log(spark, root)
     if log is None:
-        return None, None
-    v = log.agg(F.max("version")).first()[0]
-    return v, log
+        return None, None, None
+    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+    return row["version"], row["path"], log
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    v, _ = current_version(spark, root)
-    return None if v is None else spark.read.parquet(f"{root}/v={v}")
+    _, path, _ = current_version(spark, root)
+    return None if path is None else spark.read.parquet(path)
 
 
 def merge_highest(
@@ -84,7 +85,7 @@ def apply_batches(
 
     ``prepare`` turns the pending rows into one row per key with the target's
     columns (for example: pick the best revision and tag it)."""
-    version, log = current_version(spark, root)
+    version, path, log = current_version(spark, root)
     pending = batches
     if log is not None:
         done = log.select(F.explode("batches").alias(batch_col)).distinct()
@@ -92,13 +93,14 @@ def apply_batches(
     pending_ids = [r[0] for r in pending.select(batch_col).distinct().collect()]
     if not pending_ids:
         return read_current(spark, root)
-    current = None if version is None else spark.read.parquet(f"{root}/v={version}")
+    current = None if path is None else spark.read.parquet(path)
     merged = merge_highest(current, prepare(pending), key, rev, first_col)
     new_version = 0 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{root}/v={new_version}")
+    new_path = f"{root}/v={new_version}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(new_path)
     entry = spark.createDataFrame(
-        [(new_version, sorted(str(b) for b in pending_ids), uuid.uuid4().hex)],
-        "version int, batches array<string>, run_id string",
+        [(new_version, new_path, sorted(str(b) for b in pending_ids))],
+        "version int, path string, batches array<string>",
     )
     entry.coalesce(1).write.mode("append").parquet(root + "/_log")
-    return spark.read.parquet(f"{root}/v={new_version}")
+    return spark.read.parquet(new_path)

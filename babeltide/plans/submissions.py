@@ -12,18 +12,19 @@ from babeltide.operators.upsert import apply_batches
 from babeltide.plans import common
 from babeltide.session import dataset_key, job_path
 from babeltide.sources.csvio import read_csv, write_csv
+from babeltide.sources.versions import new_version, publish, write_parquet
 
 
 def ingest_submissions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Collapse redeliveries, validate each revision and write the clean
     table and the quarantine (invalid revisions with their reason).  A rerun
     replaces both.  Returns all revisions as written."""
-    out = out or job_path(spark, "ingest", dataset_key(base))
+    root = out or job_path(spark, "ingest", dataset_key(base))
     revisions = subs.validate(subs.distinct_revisions(common.table(spark, base, "submissions")))
     # One write with a partition per outcome keeps a single pass over the
     # input; the valid=true folder is the clean table, valid=false the quarantine.
-    revisions.write.mode("overwrite").partitionBy("valid").parquet(out)
-    written = spark.read.parquet(out)
+    version = write_parquet(spark, revisions, root, ["valid"])
+    written = spark.read.parquet(version)
     return written.select(
         "sub_id", "rev", "account_id", "channel_norm", "created_at", "received_at", "body",
         F.col("valid").cast("boolean").alias("valid"), "reason",
@@ -51,8 +52,10 @@ def hint_normalize(spark: SparkSession, base: str) -> DataFrame:
 def csv_text_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Message bodies exported to CSV with a header and read back by header."""
     rows = common.table(spark, base, "submissions").select("sub_id", "rev", "body").distinct()
-    path = job_path(spark, "csv", dataset_key(base), "bodies")
+    root = job_path(spark, "csv", dataset_key(base), "bodies")
+    path = new_version(root)
     write_csv(rows, path)
+    publish(spark, root, path)
     back = read_csv(spark, path, "sub_id bigint, rev int, body string")
     return back.select("sub_id", "rev", "body")
 

@@ -40,8 +40,8 @@ READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header row, replacing earlier output."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write with a header row to a new folder."""
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

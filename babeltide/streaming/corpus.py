@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from babeltide.operators import corpus as corpus_ops
 from babeltide.session import dataset_key, job_path
 from babeltide.sources.tables import LINE_TEXTS_SCHEMA, read_table
-from babeltide.streaming.sources import file_stream, run_to_end
+from babeltide.streaming.sources import changelog_writer, file_stream, read_changelog, run_to_end
 
 
 def corpus_stream(
@@ -23,13 +23,14 @@ def corpus_stream(
 ) -> None:
     texts = file_stream(spark, text_source, LINE_TEXTS_SCHEMA, glob)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def pair(batch: DataFrame) -> DataFrame:
         shards = batch.select("shard").distinct()
         lab = labels.join(F.broadcast(shards), "shard", "left_semi")
-        pairs = corpus_ops.pair_lines(batch, lab)
-        pairs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        return corpus_ops.pair_lines(batch, lab)
 
-    run_to_end(texts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    run_to_end(
+        texts.writeStream.foreachBatch(changelog_writer(out, pair)).option("checkpointLocation", checkpoint)
+    )
 
 
 def stream_corpus_ingest(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
@@ -37,4 +38,4 @@ def stream_corpus_ingest(spark: SparkSession, base: str, source: str | None = No
     root = job_path(spark, "streams", "corpus", dataset_key(base))
     labels = read_table(spark, base, "line_labels")
     corpus_stream(spark, source or base, labels, root + "/out", root + "/checkpoint")
-    return spark.read.parquet(root + "/out").select(*corpus_ops.CORPUS_COLUMNS)
+    return read_changelog(spark, root + "/out").select(*corpus_ops.CORPUS_COLUMNS)

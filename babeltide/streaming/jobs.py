@@ -20,6 +20,7 @@ from babeltide.session import dataset_key, job_path
 from babeltide.streaming.sources import (
     changelog_writer,
     latest_per_key,
+    read_changelog,
     run_to_end,
     submission_stream,
 )
@@ -115,13 +116,13 @@ def first_language_changelog(stream: DataFrame, model: PipelineModel, changelog:
     tagged = det.tag(stream.select("sub_id", "account_id", "received_at", "body"), model, "body", "lang")
     known = tagged.where(F.col("lang") != "UNKNOWN")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy("account_id", "lang", "sub_id").agg(
-            F.min("received_at").alias("received_at")
-        )
-        reduced.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("account_id", "lang", "sub_id").agg(F.min("received_at").alias("received_at"))
 
-    run_to_end(known.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    run_to_end(
+        known.writeStream.foreachBatch(changelog_writer(changelog, reduce))
+        .option("checkpointLocation", checkpoint)
+    )
 
 
 def first_language_summary(changelog: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def stream_first_language_per_account(spark: SparkSession, base: str, source: st
     first_language_changelog(_arrivals(spark, base, source),
                              common.stored_detector(spark, base, 1),
                              root + "/changelog", root + "/checkpoint")
-    return first_language_summary(spark.read.parquet(root + "/changelog"))
+    return first_language_summary(read_changelog(spark, root + "/changelog"))
 
 
 def stream_translate_upsert(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:

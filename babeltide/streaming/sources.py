@@ -3,13 +3,17 @@
 Sources are file streams over a landing folder; ``glob`` picks the files of
 one table when the folder holds several.  Sinks are either the exactly-once
 Parquet file sink (append-only results) or a *changelog*: every micro-batch
-writes its rows to ``batch_id=<n>`` with overwrite, so a replayed batch
-replaces its own output instead of duplicating it, and readers reduce the
-changelog to the latest row per key.
+writes its rows to a fresh ``batch_id=<n>/attempt=<id>`` folder and then
+appends ``(batch_id, attempt)`` to the changelog's commit log.  Readers take
+one committed attempt per batch id, so a replayed batch is counted once and
+a batch cut short is never read; nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,18 +51,34 @@ def run_to_end(writer) -> None:
     q.awaitTermination()
 
 
-def changelog_writer(path: str):
-    """``foreachBatch`` function that writes each micro-batch to its own folder."""
+def changelog_writer(path: str, transform=None):
+    """``foreachBatch`` function that writes each micro-batch (optionally
+    transformed) to a fresh attempt folder and then commits it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        rows = transform(batch) if transform else batch
+        attempt = uuid.uuid4().hex
+        rows.write.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+        spark = batch.sparkSession
+        spark.createDataFrame([(batch_id, attempt, time.time_ns())], "batch_id long, attempt string, ns long") \
+            .coalesce(1).write.mode("append").parquet(path + "_commits")
 
     return write
 
 
+def read_changelog(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of one committed attempt per micro-batch, with ``batch_id``."""
+    commits = spark.read.parquet(path + "_commits")
+    w = Window.partitionBy("batch_id").orderBy(F.col("ns").desc())
+    chosen = commits.withColumn("__r", F.row_number().over(w)).where("__r = 1").select("batch_id", "attempt")
+    rows = spark.read.parquet(path)
+    joined = rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    return joined.drop("attempt")
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The row of the highest batch for every key of a changelog."""
-    log = spark.read.parquet(path)
+    log = read_changelog(spark, path)
     cols = [c for c in log.columns if c != "batch_id"]
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("__r", F.row_number().over(w)).where("__r = 1").select(*cols)

@@ -29,9 +29,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
 
 
+# Version of the folder layout below the shared root; output written in an
+# older layout is never read by this one.
+LAYOUT = "layout-2"
+
+
 def job_path(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for one job's output, so a rerun replaces it."""
-    return "/".join([shared_root(spark), "babeltide", *parts])
+    """A stable folder for one job's output; reruns publish new versions in it."""
+    return "/".join([shared_root(spark), "babeltide", LAYOUT, *parts])
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:

@@ -38,4 +38,5 @@ def stream_corpus_ingest(spark: SparkSession, base: str, source: str | None = No
     root = job_path(spark, "streams", "corpus", dataset_key(base))
     labels = read_table(spark, base, "line_labels")
     corpus_stream(spark, source or base, labels, root + "/out", root + "/checkpoint")
-    return read_changelog(spark, root + "/out").select(*corpus_ops.CORPUS_COLUMNS)
+    schema = "split string, shard string, line_no bigint, sentence string, label string"
+    return read_changelog(spark, root + "/out", schema).select(*corpus_ops.CORPUS_COLUMNS)

@@ -102,7 +102,8 @@ def stream_language_counts_hourly(spark: SparkSession, base: str, source: str |
     root = _root(spark, "hourly", base, source)
     hourly_counts(_arrivals(spark, base, source), common.stored_detector(spark, base, 1),
                   root + "/changelog", root + "/checkpoint")
-    return latest_per_key(spark, root + "/changelog", ["window_start", "lang"]).select(
+    schema = "window_start timestamp, lang string, n_messages bigint"
+    return latest_per_key(spark, root + "/changelog", ["window_start", "lang"], schema).select(
         "window_start", "lang", "n_messages"
     )
 
@@ -143,7 +144,8 @@ def stream_first_language_per_account(spark: SparkSession, base: str, source: st
     first_language_changelog(_arrivals(spark, base, source),
                              common.stored_detector(spark, base, 1),
                              root + "/changelog", root + "/checkpoint")
-    return first_language_summary(read_changelog(spark, root + "/changelog"))
+    schema = "account_id bigint, lang string, sub_id bigint, received_at timestamp"
+    return first_language_summary(read_changelog(spark, root + "/changelog", schema))
 
 
 def stream_translate_upsert(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
@@ -169,4 +171,8 @@ def stream_translate_upsert(spark: SparkSession, base: str, source: str | None =
 
     stream = _arrivals(spark, base, source).select("sub_id", "rev", "body")
     run_to_end(stream.writeStream.foreachBatch(merge).option("checkpointLocation", root + "/checkpoint"))
-    return read_current(spark, root + "/table")
+    table = read_current(spark, root + "/table")
+    if table is None:
+        return spark.createDataFrame(
+            [], "sub_id bigint, rev int, lang string, status string, translation string")
+    return table

@@ -66,9 +66,15 @@ def changelog_writer(path: str, transform=None):
     return write
 
 
-def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of one committed attempt per micro-batch, with ``batch_id``."""
-    commits = spark.read.parquet(path + "_commits")
+def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of one committed attempt per micro-batch, with ``batch_id``;
+    empty (with ``schema`` plus ``batch_id``) before the first commit."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        commits = spark.read.parquet(path + "_commits")
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, batch_id long")
     w = Window.partitionBy("batch_id").orderBy(F.col("ns").desc())
     chosen = commits.withColumn("__r", F.row_number().over(w)).where("__r = 1").select("batch_id", "attempt")
     rows = spark.read.parquet(path)
@@ -76,9 +82,9 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return joined.drop("attempt")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The row of the highest batch for every key of a changelog."""
-    log = read_changelog(spark, path)
+    log = read_changelog(spark, path, schema)
     cols = [c for c in log.columns if c != "batch_id"]
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("__r", F.row_number().over(w)).where("__r = 1").select(*cols)

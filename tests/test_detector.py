@@ -43,10 +43,12 @@ def _brute_detector(spark, base, model_id):
 
 
 @pytest.mark.parametrize("model_id", [1, 2])
-def test_detect_fixed_equals_numpy(spark, sf0001, model_id):
-    predict, labels = _brute_detector(spark, sf0001, model_id)
-    latest = {r["sub_id"]: r["body"] for r in common.latest(spark, sf0001).collect()}
-    got = detect_fixed(spark, sf0001, model_id).collect()
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_detect_fixed_equals_numpy(spark, request, which, model_id):
+    base = request.getfixturevalue(which)
+    predict, labels = _brute_detector(spark, base, model_id)
+    latest = {r["sub_id"]: r["body"] for r in common.latest(spark, base).collect()}
+    got = detect_fixed(spark, base, model_id).collect()
     assert len(got) == len(latest)
     for r in got:
         expected = predict(latest[r["sub_id"]])

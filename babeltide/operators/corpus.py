@@ -78,12 +78,13 @@ def alignment_report(texts: DataFrame, labels: DataFrame) -> DataFrame:
 def pair_lines(texts: DataFrame, labels: DataFrame, alignment: DataFrame | None = None) -> DataFrame:
     """Corpus rows ``(split, shard, line_no, sentence, label)`` of aligned shards.
 
-    The per-shard alignment table has one row per file, so it is joined with
-    a broadcast hash join; the line tables are then joined on
-    ``(shard, line_no)``, a unique key on both sides."""
+    The per-shard alignment table has one row per file; it grows with the
+    number of files, so no broadcast is forced and adaptive execution
+    broadcasts it only when its measured size allows.  The line tables are
+    then joined on ``(shard, line_no)``, a unique key on both sides."""
     alignment = alignment if alignment is not None else shard_alignment(texts, labels)
     good = alignment.where("aligned").select("shard")
-    t = texts.join(F.broadcast(good), "shard", "left_semi")
+    t = texts.join(good, "shard", "left_semi")
     pairs = t.join(labels.select("shard", "line_no", "label"), ["shard", "line_no"], "inner")
     return pairs.select(
         F.substring_index("shard", "-", 1).alias("split"),

@@ -89,7 +89,7 @@ def apply_batches(
     pending = batches
     if log is not None:
         done = log.select(F.explode("batches").alias(batch_col)).distinct()
-        pending = batches.join(F.broadcast(done), batch_col, "left_anti")
+        pending = batches.join(done, batch_col, "left_anti")
     pending_ids = [r[0] for r in pending.select(batch_col).distinct().collect()]
     if not pending_ids:
         return read_current(spark, root)

@@ -25,7 +25,7 @@ def corpus_stream(
 
     def pair(batch: DataFrame) -> DataFrame:
         shards = batch.select("shard").distinct()
-        lab = labels.join(F.broadcast(shards), "shard", "left_semi")
+        lab = labels.join(shards, "shard", "left_semi")
         return corpus_ops.pair_lines(batch, lab)
 
     run_to_end(

@@ -78,7 +78,7 @@ def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     w = Window.partitionBy("batch_id").orderBy(F.col("ns").desc())
     chosen = commits.withColumn("__r", F.row_number().over(w)).where("__r = 1").select("batch_id", "attempt")
     rows = spark.read.parquet(path)
-    joined = rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    joined = rows.join(chosen, ["batch_id", "attempt"], "left_semi")
     return joined.drop("attempt")
 
 

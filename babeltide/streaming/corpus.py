@@ -9,7 +9,6 @@ unit of arrival: a text file lands whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from babeltide.operators import corpus as corpus_ops
 from babeltide.session import dataset_key, job_path

@@ -1,6 +1,5 @@
 """Routed translation with a word-for-word stand-in model."""
 
-from pyspark.sql import functions as F
 
 from babeltide.operators import translate as tr
 from babeltide.plans import translation

@@ -28,17 +28,22 @@ def _brute_detector(spark, base, model_id):
                 key=lambda r: r["layer"])
     layers = [(np.array(r["weights"]).reshape(r["n_in"], r["n_out"]), np.array(r["biases"])) for r in ws]
 
-    def predict(body):
+    def probabilities(body):
         text = clean(body) if (body is not None and s["clean"]) else body
         if not windows(text, s["window_size"], s["step_size"]):
-            return 0
+            return None
         c = counts(text, s["hash_width"], s["window_size"], s["step_size"])
         x = np.zeros(s["hash_width"])
         for b, n in c.items():
             x[b] = n
         x = x / np.abs(x).sum() if s["norm_p"] == 1.0 else x / np.sqrt((x * x).sum())
-        return int(np.argmax(forward(x, layers)))
+        return forward(x, layers)
+
+    def predict(body):
+        p = probabilities(body)
+        return 0 if p is None else int(np.argmax(p))
 
+    predict.probabilities = probabilities
     return predict, list(s["labels"])
 
 
@@ -55,6 +60,23 @@ def test_detect_fixed_equals_numpy(spark, request, which, model_id):
         assert (r["class_index"], r["lang"]) == (expected, labels[expected]), r["sub_id"]
 
 
+def test_confidence_equals_numpy(spark, sf0001):
+    from babeltide.plans.detection import detect_confidence
+
+    predict, labels = _brute_detector(spark, sf0001, 1)
+    latest = {r["sub_id"]: r["body"] for r in common.latest(spark, sf0001).collect()}
+    for r in detect_confidence(spark, sf0001).collect():
+        p = predict.probabilities(latest[r["sub_id"]])
+        if p is None:
+            assert (r["lang"], r["confidence"], r["second_lang"], r["margin"]) == ("UNKNOWN", None, None, None)
+            continue
+        order = sorted(range(len(p)), key=lambda i: (-p[i], i))
+        assert r["lang"] == labels[order[0]]
+        assert r["second_lang"] == labels[order[1]]
+        assert r["confidence"] == pytest.approx(p[order[0]], abs=1e-9)
+        assert r["margin"] == pytest.approx(p[order[0]] - p[order[1]], abs=1e-9)
+
+
 def test_saved_model_tags_identically(spark, sf0001, tmp_path):
     model = common.stored_detector(spark, sf0001, 1)
     det.save_detector(model, str(tmp_path / "m"))

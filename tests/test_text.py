@@ -76,3 +76,28 @@ def test_blank_means_unicode_white_space(spark):
     df = spark.createDataFrame([("　 \t",), ("x",), (None,)], "t string")
     assert [r[0] for r in df.select(T.is_blank("t")).collect()] == [True, False, True]
     assert _one(spark, T.normalize_channel("t"), " Email ") == "email"
+
+
+# Scripts, marks, digits, punctuation, white space and emoji that every
+# Unicode version in use agrees on.
+_RANGES = [(0x20, 0x7E), (0xA0, 0x17F), (0x300, 0x36F), (0x391, 0x3C9), (0x410, 0x44F),
+           (0x5D0, 0x5EA), (0x621, 0x64A), (0x660, 0x669), (0x905, 0x939), (0xE01, 0xE3A),
+           (0x2000, 0x200A), (0x2028, 0x2029), (0x3000, 0x3002), (0x3041, 0x3096),
+           (0x4E00, 0x4E80), (0xAC00, 0xAC40), (0x1F600, 0x1F64F)]
+_ALPHABET = [chr(c) for a, b in _RANGES for c in range(a, b + 1)] + ["\t", "\n", "\r", "\x85"]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(_ALPHABET), max_size=60), min_size=1, max_size=15))
+def test_words_and_sentences_equal_python_regex(spark, texts):
+    import regex
+
+    ws = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    sentence = regex.compile(f"[^.!?\\n\\r{ws}][^.!?\\n\\r]*[.!?]*")
+    word = regex.compile(r"[\p{L}\p{M}\p{N}_]+")
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: (r["w"], r["s"]) for r in df.select(
+        "i", T.words("t").alias("w"), T.sentences("t").alias("s")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i][0] == [w.lower() for w in word.findall(t)], repr(t)
+        assert got[i][1] == sentence.findall(t), repr(t)

@@ -109,20 +109,33 @@ TUNE_WIDTHS = (512, 2048, 4096)
 TUNE_NORMS = (1.0, 2.0)
 
 
-def tune_detector_settings(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out accuracy over hash widths and feature norms with a small net."""
+def tune_detector_settings(spark: SparkSession, base: str, parallelism: int = 3) -> DataFrame:
+    """Held-out accuracy over hash widths and feature norms with a small net.
+
+    Each fit is driven by the driver one solver pass at a time, so up to
+    ``parallelism`` grid points are fitted concurrently from driver threads
+    (as Spark ML's model selection does) to keep the executors busy."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
     space = common.label_space(spark, base)
     train = labelled_split(spark, base, "train").cache()
     test = labelled_split(spark, base, "test").cache()
     ts = trn.TrainSettings(hidden=(32,), max_iter=100)
-    rows = []
+    grid = [(width, norm) for width in TUNE_WIDTHS for norm in TUNE_NORMS]
+
+    @inheritable_thread_target(spark)
+    def score(point: tuple[int, float]) -> tuple:
+        width, norm = point
+        fs = det.FeatureSettings(hash_width=width, norm_p=norm)
+        model = trn.fit_detector(train, "sentence", "expected_index", list(space.labels), fs, ts)
+        r = trn.evaluate(model, test, "sentence", "expected_index").first()
+        return width, norm, r["n_rows"], r["accuracy"]
+
     try:
-        for width in TUNE_WIDTHS:
-            for norm in TUNE_NORMS:
-                fs = det.FeatureSettings(hash_width=width, norm_p=norm)
-                model = trn.fit_detector(train, "sentence", "expected_index", list(space.labels), fs, ts)
-                r = trn.evaluate(model, test, "sentence", "expected_index").first()
-                rows.append((width, norm, r["n_rows"], r["accuracy"]))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(score, grid))
     finally:
         train.unpersist()
         test.unpersist()

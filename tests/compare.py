@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:

@@ -55,8 +55,9 @@ def model_lexicon(lexicon: DataFrame, models: DataFrame) -> DataFrame:
 def translate_pairs(pairs: DataFrame, models: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Translate distinct ``(lang, sentence)`` pairs whose language has a model.
 
-    Returns ``lang, sentence, translation``; a word without an entry, and
-    every space and punctuation mark, stays as it is.
+    Returns ``lang, sentence, translation`` and the content key ``h, n``
+    (MD5 and length of the sentence); a word without an entry, and every
+    space and punctuation mark, stays as it is.
 
     A sentence is exploded into its pieces for the lexicon lookup.  The
     exploded rows carry a content key (language, MD5 and length of the
@@ -86,6 +87,8 @@ def translate_pairs(pairs: DataFrame, models: DataFrame, lexicon: DataFrame) ->
         "lang",
         F.col("ps")[0]["text"].alias("sentence"),
         F.array_join(F.transform("ps", lambda x: x["p"]), "").alias("translation"),
+        "h",
+        "n",
     )
 
 
@@ -116,8 +119,11 @@ def translate_messages(
         F.col("lang") != TARGET
     )
     done = translate_pairs(need.select("lang", "sentence").distinct(), models, lexicon)
+    # Sentences find their translations by content key, so the join shuffles
+    # a few bytes per sentence instead of its text.
+    keyed = need.select(key, "lang", "sent_no", F.md5("sentence").alias("h"), F.length("sentence").alias("n"))
     per_msg = (
-        need.join(done, ["lang", "sentence"])
+        keyed.join(done.select("lang", "h", "n", "translation"), ["lang", "h", "n"])
         .groupBy(key)
         .agg(F.array_sort(F.collect_list(F.struct("sent_no", "translation"))).alias("ts"))
         .select(key, F.array_join(F.transform("ts", lambda x: x["translation"]), " ").alias("__tr"))

@@ -18,9 +18,9 @@ from babeltide.streaming.sources import changelog_writer, file_stream, read_chan
 
 def corpus_stream(
     spark: SparkSession, text_source: str, labels: DataFrame, out: str, checkpoint: str,
-    glob: str | None = "line_texts.parquet",
+    glob: str | None = "line_texts.parquet", max_files_per_trigger: int | None = None,
 ) -> None:
-    texts = file_stream(spark, text_source, LINE_TEXTS_SCHEMA, glob)
+    texts = file_stream(spark, text_source, LINE_TEXTS_SCHEMA, glob, max_files_per_trigger)
 
     def pair(batch: DataFrame) -> DataFrame:
         shards = batch.select("shard").distinct()
@@ -33,9 +33,14 @@ def corpus_stream(
 
 
 def stream_corpus_ingest(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
-    """Labelled corpus built from text lines as they land."""
-    root = job_path(spark, "streams", "corpus", dataset_key(base))
+    """Labelled corpus built from text lines as they land: the table folder's
+    ``line_texts.parquet``, or a landing folder of text-line files (one shard
+    per file) taken one file per micro-batch."""
+    root = job_path(spark, "streams", "corpus", dataset_key(source or base))
     labels = read_table(spark, base, "line_labels")
-    corpus_stream(spark, source or base, labels, root + "/out", root + "/checkpoint")
+    if source is None:
+        corpus_stream(spark, base, labels, root + "/out", root + "/checkpoint")
+    else:
+        corpus_stream(spark, source, labels, root + "/out", root + "/checkpoint", None, 1)
     schema = "split string, shard string, line_no bigint, sentence string, label string"
     return read_changelog(spark, root + "/out", schema).select(*corpus_ops.CORPUS_COLUMNS)

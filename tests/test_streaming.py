@@ -70,3 +70,23 @@ def test_first_language_per_account(spark, sf0001, landing):
     exp = sorted((r["account_id"], r["lang"], r["f"]["received_at"], r["f"]["sub_id"], r["n"])
                  for r in expected.collect())
     assert sorted(tuple(r) for r in out.collect()) == exp
+
+
+def test_corpus_stream_equals_batch_pairing(spark, sf0001, tmp_path):
+    from babeltide.plans.corpus import prepare_corpus
+    from babeltide.streaming.corpus import stream_corpus_ingest
+
+    lines = common.table(spark, sf0001, "line_texts")
+    shards = sorted(r["shard"] for r in lines.select("shard").distinct().collect())
+    landing = tmp_path / "texts"
+    landing.mkdir()
+    for i, shard in enumerate(shards):
+        part = tmp_path / f"part{i}"
+        lines.where(F.col("shard") == shard).coalesce(1).write.parquet(str(part))
+        for f in sorted(os.listdir(part)):
+            if f.endswith(".parquet"):
+                shutil.copy(part / f, landing / f"shard-{i}.parquet")
+                time.sleep(0.05)
+    streamed = stream_corpus_ingest(spark, sf0001, source=str(landing))
+    batch = prepare_corpus(spark, sf0001, out=str(tmp_path / "corpus"))
+    assert sorted(streamed.collect()) == sorted(batch.collect())

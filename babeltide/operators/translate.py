@@ -133,18 +133,21 @@ def translate_messages(
         messages.join(F.broadcast(has_model), F.col(lang_col) == F.col("__ml"), "left")
         .join(per_msg, key, "left")
     )
-    n_sent = F.size(sentences(text_col))
-    status = (
-        F.when(n_sent == 0, EMPTY)
+    # The status is computed once per row and then reused, so the sentence
+    # regex is not evaluated again for each branch of the translation.
+    with_status = joined.withColumn(
+        "__status",
+        F.when(F.size(sentences(text_col)) == 0, EMPTY)
         .when(F.col(lang_col) == TARGET, SAME_LANGUAGE)
         .when(F.col("__has").isNull(), NO_MODEL)
-        .otherwise(TRANSLATED)
+        .otherwise(TRANSLATED),
     )
+    status = F.col("__status")
     translation = (
         F.when(status == SAME_LANGUAGE, F.col(text_col))
         .when(status == TRANSLATED, F.col("__tr"))
     )
-    return joined.select(*messages.columns, status.alias("status"), translation.alias("translation"))
+    return with_status.select(*messages.columns, status.alias("status"), translation.alias("translation"))
 
 
 # -- user-supplied models ----------------------------------------------------

@@ -62,3 +62,22 @@ def test_csv_keeps_every_value(spark, tmp_path):
     write_csv(df, str(tmp_path / "c"))
     back = read_csv(spark, str(tmp_path / "c"), "id long, body string")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_ingest_splits_clean_and_quarantine_and_reruns_replace(spark, sf0001, tmp_path):
+    from babeltide.plans.submissions import ingest_submissions
+    from babeltide.sources.versions import current
+
+    root = str(tmp_path / "ingest")
+    first = ingest_submissions(spark, sf0001, out=root)
+    again = ingest_submissions(spark, sf0001, out=root)
+    subs = spark.read.parquet(f"{sf0001}/submissions.parquet")
+    n = subs.select("sub_id", "rev").distinct().count()
+    assert first.count() == again.count() == n
+    version = current(spark, root)
+    clean = spark.read.parquet(version + "/valid=true")
+    quarantine = spark.read.parquet(version + "/valid=false")
+    assert clean.count() + quarantine.count() == n
+    assert clean.where("reason IS NOT NULL").count() == 0
+    reasons = {r[0] for r in quarantine.select("reason").distinct().collect()}
+    assert reasons <= {"no_body", "no_created_at", "clock_skew"} and reasons

@@ -17,8 +17,15 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+_LABEL_SPACES: dict[tuple, LabelSpace] = {}
+
+
 def label_space(spark: SparkSession, base: str) -> LabelSpace:
-    return LabelSpace.from_catalog(table(spark, base, "lang_catalog"))
+    """The label space of a table folder, read once per Spark application."""
+    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    if key not in _LABEL_SPACES:
+        _LABEL_SPACES[key] = LabelSpace.from_catalog(table(spark, base, "lang_catalog"))
+    return _LABEL_SPACES[key]
 
 
 def corpus(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from babeltide.llm import quality_rules
+from babeltide.llm import quality_rules, simhash
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +21,13 @@ def quality_by_adaptive_rules(spark: SparkSession, tables_dir: str) -> DataFrame
     judged = quality_rules.judge_documents(documents(spark, tables_dir))
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(F.col("key").alias("doc_id"), *base, "n_lines", *[f"max_{m}" for m in quality_rules.MEASURES])
+
+
+def near_duplicates_by_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id of its near-copies."""
+    found = simhash.groups(documents(spark, tables_dir), shingle=3, max_bits=2)
+    return found.select(
+        F.col("key").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )

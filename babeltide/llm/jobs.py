@@ -6,10 +6,13 @@ row per document or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from babeltide.llm import quality_rules, simhash
+from babeltide.llm import bpe, compression_quality, licences, mixing, quality_rules, secrets, simhash, toxicity
+from babeltide.llm.shared import held_out
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,3 +34,63 @@ def near_duplicates_by_simhash(spark: SparkSession, tables_dir: str) -> DataFram
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def mix_by_source_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the mix takes each document, and the words that makes."""
+    planned = mixing.plan(documents(spark, tables_dir), weights=(1, 2, 3), most=3)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return planned.select(F.col("key").alias("doc_id"), "size", "source_size", "target", taken, "copies")
+
+
+def vocabulary(name: str, folder: str | None = None) -> str:
+    """Text of a tokenizer file in ``folder``, or else in the folder that the
+    environment variable TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded."""
+    return bpe.round_trip(documents(spark, tables_dir), vocabulary("word_bpe_49k.json"))
+
+
+def labels_to_learn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled rows outside the third of all ids kept for testing."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").where(~held_out(F.col("doc_id"), 3, 1))
+
+
+def _scored(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = F.when(F.col("score") >= threshold, 1).otherwise(0).alias("predicted")
+    return scores.select(F.col("key").alias("doc_id"), held_out(F.col("key"), 3, 1).alias("held_out"), "score", predicted)
+
+
+def toxicity_by_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = documents(spark, tables_dir)
+    return _scored(toxicity.score(docs, toxicity.fit(docs, labels_to_learn(spark, tables_dir))), 0.7)
+
+
+def quality_by_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = documents(spark, tables_dir)
+    return _scored(compression_quality.score(docs, compression_quality.fit(docs, labels_to_learn(spark, tables_dir))), 0.5)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = licences.scan(documents(spark, tables_dir))
+    renamed = {"key": "doc_id", "n_phrases": "n_base", "phrase_labels": "base_labels"}
+    return found.withColumnsRenamed(renamed).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"
+    )
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every possible secret in the documents and how likely it is real.  The
+    secrets themselves stay out of the result; a digest tells them apart."""
+    found = secrets.scan(documents(spark, tables_dir))
+    return found.select(
+        F.col("key").alias("doc_id"), "word_no", F.sha2("value", 256).alias("value_sha256"), *secrets.FEATURES, "score",
+        (F.col("score") >= 0.5).alias("is_secret"),
+    )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from babeltide.llm import bpe, compression_quality, licences, mixing, quality_rules, secrets, simhash, toxicity
+from babeltide.llm import bpe, compression_quality, licences, mixing, quality_rules, secrets, simhash, suffix_tree_lm, toxicity, vector_neighbours
 from babeltide.llm.shared import held_out
 
 
@@ -94,3 +94,20 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "word_no", F.sha2("value", 256).alias("value_sha256"), *secrets.FEATURES, "score",
         (F.col("score") >= 0.5).alias("is_secret"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a model of six sevenths of them."""
+    docs = documents(spark, tables_dir)
+    tested = held_out(F.col("doc_id"), 7, 2)
+    scores = suffix_tree_lm.score(docs, docs.where(~tested))
+    renamed = scores.withColumnRenamed("key", "doc_id")
+    return renamed.select("doc_id", tested.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    found = vector_neighbours.groups(vectors, least=0.93)
+    kept = (F.col("key") == F.col("component")).alias("kept")
+    return found.select(F.col("key").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept)

@@ -39,13 +39,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_controls(c: Column | str) -> Column:
     """Remove characters U+0000-U+0020 from both ends (Java ``String.trim``)."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def strip_white_space(c: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
     ws = WHITE_SPACE_CLASS
-    return F.regexp_replace(_col(c), f"^[{ws}]+|[{ws}]+$", "")
+    return F.regexp_replace(_col(c), f"^[{ws}]+|[{ws}]+\\z", "")
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -113,6 +113,19 @@ def words(c: Column | str, lower: bool = True) -> Column:
     return F.transform(found, lambda w: F.lower(w)) if lower else found
 
 
+def words_with_contractions(c: Column | str) -> Column:
+    """The words of ``words``, each with the contraction it is a piece of:
+    ``word`` and ``whole``, which are equal for a word without apostrophes."""
+    joined = F.coalesce(
+        F.regexp_extract_all(_col(c), F.lit(f"{WORD_PATTERN}(?:['\u2019]{WORD_PATTERN})*"), 0), empty_string_array()
+    )
+    pieces = lambda w: F.transform(
+        F.split(w, "['\u2019]"),
+        lambda p: F.struct(F.lower(p).alias("word"), F.regexp_replace(F.lower(w), "\u2019", "'").alias("whole")),
+    )
+    return F.flatten(F.transform(joined, pieces))
+
+
 def word_and_gap_pieces(c: Column | str) -> Column:
     """The text cut into alternating word and non-word pieces; joining them
     gives the text back."""

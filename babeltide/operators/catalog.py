@@ -24,9 +24,6 @@ from babeltide.functions.text import (
 
 SENTINEL = "UNKNOWN"
 
-# A language catalog is a dimension with one row per language; a larger
-# table is not a catalog and would not belong in literal lookups.
-MAX_CATALOG_ROWS = 100_000
 
 CATALOG_TEXT_COLUMNS = ["label", "english", "wiki_code", "iso_code", "german", "family"]
 
@@ -69,11 +66,8 @@ class LabelSpace:
                 blank_to_null(strip_controls("english")).alias("english"),
             )
             .where(F.col("label") != "")
-            .limit(MAX_CATALOG_ROWS + 1)
             .collect()
         )
-        if len(rows) > MAX_CATALOG_ROWS:
-            raise ValueError(f"catalog has more than {MAX_CATALOG_ROWS} rows")
         rows = sorted(rows, key=lambda r: r["label"])
         return cls(
             labels=(sentinel, *[r["label"] for r in rows]),

@@ -50,9 +50,6 @@ LANG_COL = "__bt_lang"
 EMPTY_COL = "__bt_empty"
 LABEL_COL = "__bt_label"
 
-# Model rows hold at most a few million weights; a stored model larger than
-# this is not a detector of this kind.
-MAX_STORED_WEIGHTS = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -142,17 +139,12 @@ def stored_detector(
     if len(settings) != 1:
         raise ValueError(f"expected one detector with model_id {model_id}, found {len(settings)}")
     s = settings[0]
-    n_weights = (
-        weights.where(F.col("model_id") == model_id)
-        .agg(F.sum(F.col("n_in") * F.col("n_out") + F.col("n_out")))
-        .first()[0]
-    )
-    if n_weights is None or n_weights > MAX_STORED_WEIGHTS:
-        raise ValueError(f"detector {model_id} has {n_weights} weights")
     layer_rows = sorted(
         weights.where(F.col("model_id") == model_id).dropDuplicates(["layer"]).collect(),
         key=lambda r: r["layer"],
     )
+    if not layer_rows:
+        raise ValueError(f"detector {model_id} has no weights")
     layers = [layer_rows[0]["n_in"]] + [r["n_out"] for r in layer_rows]
     flat: list[float] = []
     for prev, r in zip(layers, layer_rows):

@@ -9,9 +9,6 @@
   distributed range sort, then each row's position is its partition's
   offset (a running sum over the tiny table of partition sizes) plus its
   index within the partition.
-* ``join_bounded`` - broadcast the small side of a join only after its row
-  count is checked; beyond the limit, a shuffle join (AQE splits skewed
-  partitions).
 """
 
 from __future__ import annotations
@@ -22,8 +19,6 @@ from pyspark.sql.window import Window
 
 from babeltide.session import ensure_checkpoint_dir
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def top_k_per_group(
     df: DataFrame,
@@ -56,15 +51,3 @@ def global_index(df: DataFrame, order: list[Column], index_col: str) -> DataFram
         .withColumn(index_col, (F.col("__off") + local).cast("int"))
         .drop("__pid", "__off", "__mid")
     )
-
-
-def join_bounded(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)

@@ -36,7 +36,7 @@ def latest_revisions(submissions: DataFrame, columns: list[str] | None = None) -
         submissions.groupBy("sub_id")
         .agg(
             latest.alias("__latest"),
-            F.count_distinct("rev").alias("n_revisions"),
+            F.size(F.collect_set("rev")).cast("long").alias("n_revisions"),
             F.min("received_at").alias("first_received_at"),
         )
     )
@@ -93,11 +93,12 @@ def quality_report(submissions: DataFrame) -> DataFrame:
     """Delivery and validity problems per normalised channel.
 
     Delivered rows are first reduced to distinct revisions with a count of
-    copies, so each problem is counted once per revision."""
+    copies, so each problem is counted once per revision; of the body, only
+    whether it is blank is shuffled."""
     per_rev = submissions.groupBy("sub_id", "rev").agg(
         F.count(F.lit(1)).alias("copies"),
         F.any_value("channel").alias("channel"),
-        F.any_value("body").alias("body"),
+        F.any_value(is_blank("body")).alias("no_body"),
         F.any_value("created_at").alias("created_at"),
         F.any_value("received_at").alias("received_at"),
     )
@@ -109,7 +110,7 @@ def quality_report(submissions: DataFrame) -> DataFrame:
             F.sum("copies").alias("n_rows"),
             (F.sum("copies") - F.count(F.lit(1))).alias("n_redelivered"),
             F.count_if(F.col("rev") > 1).alias("n_edits"),
-            F.count_if(is_blank("body")).alias("n_no_body"),
+            F.count_if("no_body").alias("n_no_body"),
             F.count_if(F.col("created_at").isNull()).alias("n_no_created_at"),
             F.count_if(late).alias("n_late"),
             F.count_if(F.col("created_at") > F.col("received_at")).alias("n_clock_skew"),

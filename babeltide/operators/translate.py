@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from babeltide.functions.text import WORD_PATTERN, sentences, word_and_gap_pieces
-from babeltide.operators.ranking import join_bounded
 
 TARGET = "eng"
 
@@ -78,7 +77,7 @@ def translate_pairs(pairs: DataFrame, models: DataFrame, lexicon: DataFrame) ->
     ).select("lang", "model_id", "h", "n", "x.*")
     is_word = F.col("piece").rlike("^" + WORD_PATTERN)
     keyed = exploded.withColumn("key", F.when(is_word, F.lower("piece")))
-    looked_up = join_bounded(keyed, model_lexicon(lexicon, models), ["model_id", "key"], "left")
+    looked_up = keyed.join(model_lexicon(lexicon, models), ["model_id", "key"], "left")
     out_piece = F.coalesce(F.col("translation"), F.col("piece"))
     rebuilt = looked_up.groupBy("lang", "h", "n").agg(
         F.array_sort(F.collect_list(F.struct("pos", out_piece.alias("p"), "text"))).alias("ps")

@@ -1,10 +1,11 @@
 """Keyed upserts into a versioned Parquet table, highest revision wins.
 
 The table lives in ``<root>/v=<n>-<run>`` folders plus a ``<root>/_log``
-table of committed versions, their folders and the batch ids each applied.  A run:
+table of committed versions, their folders and the batches each applied, with
+their row counts.  A run:
 
 1. reads the log to find the current version and the applied batches;
-2. keeps only the incoming rows of batches not applied yet;
+2. keeps only the incoming rows of batches not applied yet, or grown since;
 3. reduces them to the best row per key and merges them with the current
    version (full outer join on the key, higher revision wins);
 4. writes the merged table as a new version folder, then appends a log row;
@@ -81,26 +82,29 @@ def apply_batches(
     rev: str,
     first_col: str | None = None,
 ) -> DataFrame:
-    """Apply the batches of ``batches`` not yet in the log and return the table.
+    """Apply the batches of ``batches`` that the log lacks, or has with fewer
+    rows, and return the table.
 
     ``prepare`` turns the pending rows into one row per key with the target's
     columns (for example: pick the best revision and tag it)."""
     version, path, log = current_version(spark, root)
-    pending = batches
+    sizes = batches.groupBy(F.col(batch_col).cast("string").alias("batch")).agg(F.count("*").alias("n_rows"))
     if log is not None:
-        done = log.select(F.explode("batches").alias(batch_col)).distinct()
-        pending = batches.join(done, batch_col, "left_anti")
-    pending_ids = [r[0] for r in pending.select(batch_col).distinct().collect()]
-    if not pending_ids:
+        done = log.select(F.explode("batches").alias("b")).groupBy("b.batch").agg(F.max("b.n_rows").alias("n_done"))
+        sizes = sizes.join(done, "batch", "left").where("n_done is null or n_rows > n_done").drop("n_done")
+    # one row per batch, such as a day
+    applied = [(r["batch"], r["n_rows"]) for r in sizes.orderBy("batch").collect()]
+    if not applied:
         return read_current(spark, root)
+    pending = batches.where(F.col(batch_col).cast("string").isin([b for b, _ in applied]))
     current = None if path is None else spark.read.parquet(path)
     merged = merge_highest(current, prepare(pending), key, rev, first_col)
     new_version = 0 if version is None else version + 1
     new_path = f"{root}/v={new_version}-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(new_path)
     entry = spark.createDataFrame(
-        [(new_version, new_path, sorted(str(b) for b in pending_ids))],
-        "version int, path string, batches array<string>",
+        [(new_version, new_path, applied)],
+        "version int, path string, batches array<struct<batch: string, n_rows: long>>",
     )
     entry.coalesce(1).write.mode("append").parquet(root + "/_log")
     return spark.read.parquet(new_path)

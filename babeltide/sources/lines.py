@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# One row per file split; a folder with more splits than this is not a
-# table of line files this reader is meant for.
-MAX_SPLITS = 5_000_000
 
 
 def read_numbered_lines(spark: SparkSession, path: str, value_col: str = "text") -> DataFrame:
@@ -35,13 +32,10 @@ def read_numbered_lines(spark: SparkSession, path: str, value_col: str = "text")
     splits = lines.groupBy("file", "__block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
     )
-    n_splits = splits.count()
-    if n_splits > MAX_SPLITS:
-        raise ValueError(f"{n_splits} file splits under {path}")
     before = Window.partitionBy("file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "file", "__block", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
     )
-    numbered = lines.join(F.broadcast(offsets), ["file", "__block"])
+    numbered = lines.join(offsets, ["file", "__block"])
     line_no = F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1
     return numbered.select("file", line_no.alias("line_no"), value_col, *extra)

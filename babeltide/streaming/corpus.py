@@ -1,9 +1,9 @@
 """Continuous corpus building as text and label files land.
 
-Text lines arrive as a file stream; every micro-batch pairs the shards it
-brought with the label lines available for them (a stream-static join),
-keeps aligned shards whole and appends them to the corpus.  A shard is the
-unit of arrival: a text file lands whole.
+Text lines and label lines arrive as two file streams, in any order, and are
+appended to one changelog each.  The corpus is what both hold together: a
+shard appears once as many label lines as text lines have landed, so labels may
+come before, with or after their texts, or in several files.
 """
 
 from __future__ import annotations
@@ -12,35 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from babeltide.operators import corpus as corpus_ops
 from babeltide.session import dataset_key, job_path
-from babeltide.sources.tables import LINE_TEXTS_SCHEMA, read_table
-from babeltide.streaming.sources import changelog_writer, file_stream, read_changelog, run_to_end
-
-
-def corpus_stream(
-    spark: SparkSession, text_source: str, labels: DataFrame, out: str, checkpoint: str,
-    glob: str | None = "line_texts.parquet", max_files_per_trigger: int | None = None,
-) -> None:
-    texts = file_stream(spark, text_source, LINE_TEXTS_SCHEMA, glob, max_files_per_trigger)
-
-    def pair(batch: DataFrame) -> DataFrame:
-        shards = batch.select("shard").distinct()
-        lab = labels.join(shards, "shard", "left_semi")
-        return corpus_ops.pair_lines(batch, lab)
-
-    run_to_end(
-        texts.writeStream.foreachBatch(changelog_writer(out, pair)).option("checkpointLocation", checkpoint)
-    )
-
-
-def stream_corpus_ingest(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
-    """Labelled corpus built from text lines as they land: the table folder's
-    ``line_texts.parquet``, or a landing folder of text-line files (one shard
-    per file) taken one file per micro-batch."""
-    root = job_path(spark, "streams", "corpus", dataset_key(source or base))
-    labels = read_table(spark, base, "line_labels")
-    if source is None:
-        corpus_stream(spark, base, labels, root + "/out", root + "/checkpoint")
-    else:
-        corpus_stream(spark, source, labels, root + "/out", root + "/checkpoint", None, 1)
-    schema = "split string, shard string, line_no bigint, sentence string, label string"
-    return read_changelog(spark, root + "/out", schema).select(*corpus_ops.CORPUS_COLUMNS)
+from babeltide.sources.tables import LINE_LABELS_SCHEMA, LINE_TEXTS_SCHEMA
+from babeltide.streaming.sources import changelog_writer, file_stream, read_changelog, run_to_end, table_stream
+
+
+def landed(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """All lines that have landed so far, each once."""
+    columns = stream.columns
+    run_to_end(stream.writeStream.foreachBatch(changelog_writer(root + "/lines")).option("checkpointLocation", root + "/checkpoint"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema)
+    return read_changelog(spark, root + "/lines", schema).select(*columns).dropDuplicates(["shard", "line_no"])
+
+
+def stream_corpus_ingest(
+    spark: SparkSession, base: str, source: str | None = None, label_source: str | None = None
+) -> DataFrame:
+    """Labelled corpus built from text and label lines as they land: in the
+    table folder, or in landing folders taken one file per micro-batch."""
+    root = job_path(spark, "streams", "corpus-lines", dataset_key(f"{source or base} {label_source or base}"))
+
+    def arrivals(folder: str | None, name: str, schema) -> DataFrame:
+        return file_stream(spark, folder, schema, 1) if folder else table_stream(spark, base, name, schema)
+
+    texts = landed(spark, arrivals(source, "line_texts", LINE_TEXTS_SCHEMA), root + "/texts")
+    labels = landed(spark, arrivals(label_source, "line_labels", LINE_LABELS_SCHEMA), root + "/labels")
+    return corpus_ops.pair_lines(texts, labels).select(*corpus_ops.CORPUS_COLUMNS)

@@ -17,12 +17,13 @@ from babeltide.operators import translate as tr
 from babeltide.operators.upsert import apply_batches, read_current
 from babeltide.plans import common
 from babeltide.session import dataset_key, job_path
+from babeltide.sources.tables import SUBMISSIONS_SCHEMA
 from babeltide.streaming.sources import (
     changelog_writer,
-    latest_per_key,
+    file_stream,
     read_changelog,
     run_to_end,
-    submission_stream,
+    table_stream,
 )
 
 
@@ -31,81 +32,63 @@ def _root(spark: SparkSession, name: str, base: str, source: str | None) -> str:
 
 
 def _arrivals(spark: SparkSession, base: str, source: str | None) -> DataFrame:
-    """The table folder's submissions file, or a landing folder of
-    submission files taken one file per micro-batch."""
+    """The table folder's submissions, or a landing folder of submission files
+    taken one file per micro-batch."""
     if source is None:
-        return submission_stream(spark, base)
-    return submission_stream(spark, source, glob=None, max_files_per_trigger=1)
+        return table_stream(spark, base, "submissions", SUBMISSIONS_SCHEMA)
+    return file_stream(spark, source, SUBMISSIONS_SCHEMA, max_files_per_trigger=1)
 
 
-def tag_revisions(stream: DataFrame, model: PipelineModel, sink: str, checkpoint: str) -> None:
-    """Append each distinct revision once, tagged, to a Parquet sink.
+def tag_revisions(stream: DataFrame, model: PipelineModel, changelog: str, checkpoint: str) -> None:
+    """Append every arriving revision, tagged, to a changelog.
 
-    Copies of a revision are identical including ``received_at``, so
-    deduplicating on ``(sub_id, rev, received_at)`` under a watermark on
-    ``received_at`` drops redeliveries while the state forgets revisions
-    older than the watermark."""
-    revisions = stream.withWatermark("received_at", "1 hour").dropDuplicates(
-        ["sub_id", "rev", "received_at"]
-    )
-    tagged = det.tag(
-        revisions.select("sub_id", "rev", "account_id", "received_at", "body"), model, "body", "lang"
-    ).drop("body")
-    run_to_end(
-        tagged.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", sink)
-    )
+    A redelivery may land any time after the first copy, so copies are dropped
+    within a micro-batch here and across them when the changelog is read; no
+    watermark decides that a row is too late to count."""
+
+    def tagged(batch: DataFrame) -> DataFrame:
+        revisions = batch.dropDuplicates(["sub_id", "rev"])
+        return det.tag(revisions, model, "body", "lang").drop("body")
+
+    rows = stream.select("sub_id", "rev", "account_id", "received_at", "body")
+    run_to_end(rows.writeStream.foreachBatch(changelog_writer(changelog, tagged)).option("checkpointLocation", checkpoint))
 
 
 def stream_tag_submissions(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
     """Tag arriving submissions with stored detector 1, one row per revision."""
     root = _root(spark, "tag", base, source)
     stream = _arrivals(spark, base, source)
-    tag_revisions(stream, common.stored_detector(spark, base, 1), root + "/out", root + "/checkpoint")
-    return spark.read.parquet(root + "/out").select("sub_id", "rev", "account_id", "received_at", "lang")
+    tag_revisions(stream, common.stored_detector(spark, base, 1), root + "/tags", root + "/tags-checkpoint")
+    schema = "sub_id bigint, rev int, account_id bigint, received_at timestamp, lang string"
+    log = read_changelog(spark, root + "/tags", schema)
+    return log.select("sub_id", "rev", "account_id", "received_at", "lang").dropDuplicates(["sub_id", "rev"])
 
 
-def hourly_counts(
-    stream: DataFrame,
-    model: PipelineModel,
-    changelog: str,
-    checkpoint: str,
-    late_after_hours: int = 24,
-    skew_allowance_hours: int = 6,
+def first_revision_hours(
+    stream: DataFrame, model: PipelineModel, changelog: str, checkpoint: str, late_after_hours: int = 24
 ) -> None:
-    """Count first revisions per creation hour and language.
-
-    A row is too late when it arrives more than ``late_after_hours`` after
-    its creation; such rows, and rows without ``created_at``, are dropped by
-    rule.  The watermark on ``created_at`` trails by ``late_after_hours`` +
-    ``skew_allowance_hours`` (clients whose clocks run ahead), so it never
-    drops a row the rule keeps while finished hours leave the state."""
-    delay = f"{late_after_hours + skew_allowance_hours} hours"
+    """Append creation hour and language of every arriving first revision.
+
+    A row that arrives more than ``late_after_hours`` after its creation, or
+    without ``created_at``, is dropped by rule.  The rule looks at one row at a
+    time: a client whose clock runs ahead can't make other rows late."""
     first = stream.where(
-        (F.col("rev") == 1)
-        & F.col("created_at").isNotNull()
-        & (F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
-    )
-    deduped = first.withWatermark("created_at", delay).dropDuplicates(["sub_id", "rev", "created_at"])
-    tagged = det.tag(deduped.select("sub_id", "created_at", "body"), model, "body", "lang")
-    counts = tagged.groupBy(F.window("created_at", "1 hour"), "lang").agg(
-        F.count(F.lit(1)).alias("n_messages")
-    ).select(F.col("window.start").alias("window_start"), "lang", "n_messages")
-    run_to_end(
-        counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog))
-        .option("checkpointLocation", checkpoint)
-    )
+        (F.col("rev") == 1) & (F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
+    ).select("sub_id", F.window("created_at", "1 hour")["start"].alias("window_start"), "body")
+
+    def tagged(batch: DataFrame) -> DataFrame:
+        return det.tag(batch.dropDuplicates(["sub_id"]), model, "body", "lang").drop("body")
+
+    run_to_end(first.writeStream.foreachBatch(changelog_writer(changelog, tagged)).option("checkpointLocation", checkpoint))
 
 
 def stream_language_counts_hourly(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
     """New messages per creation hour and detected language, late rows dropped."""
     root = _root(spark, "hourly", base, source)
-    hourly_counts(_arrivals(spark, base, source), common.stored_detector(spark, base, 1),
-                  root + "/changelog", root + "/checkpoint")
-    schema = "window_start timestamp, lang string, n_messages bigint"
-    return latest_per_key(spark, root + "/changelog", ["window_start", "lang"], schema).select(
-        "window_start", "lang", "n_messages"
-    )
+    first_revision_hours(_arrivals(spark, base, source), common.stored_detector(spark, base, 1),
+                         root + "/messages", root + "/messages-checkpoint")
+    log = read_changelog(spark, root + "/messages", "sub_id bigint, window_start timestamp, lang string")
+    return log.dropDuplicates(["sub_id"]).groupBy("window_start", "lang").agg(F.count("*").alias("n_messages"))
 
 
 def first_language_changelog(stream: DataFrame, model: PipelineModel, changelog: str, checkpoint: str) -> None:

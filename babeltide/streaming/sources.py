@@ -1,7 +1,6 @@
 """Streaming sources and sinks.
 
-Sources are file streams over a landing folder; ``glob`` picks the files of
-one table when the folder holds several.  Sinks are either the exactly-once
+Sources are file streams over a landing folder or over a stored table.  Sinks are either the exactly-once
 Parquet file sink (append-only results) or a *changelog*: every micro-batch
 writes its rows to a fresh ``batch_id=<n>/attempt=<id>`` folder and then
 appends ``(batch_id, attempt)`` to the changelog's commit log.  Readers take
@@ -19,30 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from babeltide.sources.tables import SUBMISSIONS_SCHEMA
+from babeltide.sources.tables import table_path
 
 
 def file_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Parquet files as they land in ``folder``."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def submission_stream(
-    spark: SparkSession, folder: str, glob: str | None = "submissions.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Submissions as they land, read with their declared schema."""
-    return file_stream(spark, folder, SUBMISSIONS_SCHEMA, glob, max_files_per_trigger)
+def table_stream(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
+    """One table of the folder ``base`` as a stream, stored as a single file or
+    as a folder of part files.
+
+    A file stream takes a folder or a pattern but not a file, so the table is
+    named by a pattern that only it matches.  A pattern without a match would
+    give an empty stream; reading the table first raises an error instead."""
+    path = table_path(base, name)
+    spark.read.schema(schema).parquet(path)
+    return file_stream(spark, path[:-1] + "[t]", schema)
 
 
 def run_to_end(writer) -> None:
@@ -80,11 +78,3 @@ def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     rows = spark.read.parquet(path)
     joined = rows.join(chosen, ["batch_id", "attempt"], "left_semi")
     return joined.drop("attempt")
-
-
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The row of the highest batch for every key of a changelog."""
-    log = read_changelog(spark, path, schema)
-    cols = [c for c in log.columns if c != "batch_id"]
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("__r", F.row_number().over(w)).where("__r = 1").select(*cols)

@@ -90,3 +90,62 @@ def test_corpus_stream_equals_batch_pairing(spark, sf0001, tmp_path):
     streamed = stream_corpus_ingest(spark, sf0001, source=str(landing))
     batch = prepare_corpus(spark, sf0001, out=str(tmp_path / "corpus"))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def folder_copy(spark, src, dst, names, parts=3):
+    """Copies of tables stored as folders of part files."""
+    for name in names:
+        common.table(spark, src, name).repartition(parts).write.parquet(f"{dst}/{name}.parquet")
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    names = ["submissions", "lang_catalog", "detectors", "detector_weights"]
+    folder_copy(spark, sf0001, str(tmp_path), names)
+    out = jobs.stream_tag_submissions(spark, str(tmp_path))
+    assert out.count() == common.table(spark, sf0001, "submissions").select("sub_id", "rev").distinct().count()
+
+
+def test_stream_without_its_table_raises(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from babeltide.sources.tables import SUBMISSIONS_SCHEMA
+    from babeltide.streaming.sources import table_stream
+
+    with pytest.raises(AnalysisException):
+        table_stream(spark, str(tmp_path), "submissions", SUBMISSIONS_SCHEMA)
+
+
+def test_order_of_arrival_and_fast_clocks_lose_nothing(spark, sf0001, landing, tmp_path):
+    """Newest files land first, and one client's clock runs 200 days ahead."""
+    for i, name in enumerate(sorted(os.listdir(landing), reverse=True)):
+        rows = spark.read.parquet(os.path.join(landing, name))
+        if i == 0:
+            ahead = rows.limit(1).withColumn("sub_id", F.lit(-1).cast("long")).withColumn("rev", F.lit(1))
+            rows = rows.unionByName(ahead.withColumn("created_at", F.col("received_at") + F.expr("INTERVAL 200 DAYS")))
+        rows.coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        (tmp_path / "in").mkdir(exist_ok=True)
+        part = next(f for f in os.listdir(tmp_path / f"p{i}") if f.endswith(".parquet"))
+        shutil.copy(tmp_path / f"p{i}" / part, tmp_path / "in" / f"{i}.parquet")
+        time.sleep(0.05)
+    landed = spark.read.parquet(str(tmp_path / "in"))
+    tags = jobs.stream_tag_submissions(spark, sf0001, source=str(tmp_path / "in"))
+    assert tags.count() == landed.select("sub_id", "rev").distinct().count()
+    counts = jobs.stream_language_counts_hourly(spark, sf0001, source=str(tmp_path / "in"))
+    in_time = landed.where("rev = 1 and received_at <= created_at + interval 24 hours")
+    assert counts.agg(F.sum("n_messages")).first()[0] == in_time.select("sub_id").distinct().count()
+
+
+def test_labels_may_land_after_their_texts(spark, sf0001, tmp_path):
+    from babeltide.plans.corpus import prepare_corpus
+    from babeltide.streaming.corpus import stream_corpus_ingest
+
+    labels = common.table(spark, sf0001, "line_labels")
+    folder_copy(spark, sf0001, str(tmp_path), ["line_texts"])
+    target = str(tmp_path / "line_labels.parquet")
+    labels.where("line_no % 2 = 0").write.parquet(target)
+    early = stream_corpus_ingest(spark, str(tmp_path)).count()
+    labels.where("line_no % 2 = 1").write.mode("append").parquet(target)
+    late = stream_corpus_ingest(spark, str(tmp_path))
+    batch = prepare_corpus(spark, sf0001, out=str(tmp_path / "corpus"))
+    assert early < batch.count()
+    assert sorted(late.collect()) == sorted(batch.collect())

@@ -95,14 +95,14 @@ def thresholds(measured: DataFrame, shares: DataFrame) -> DataFrame:
 
 def _limits(measured: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
     limits = thresholds(measured, stored(budgets(measured, weights, most), "mix_budgets"))
-    return limits.withColumnsRenamed({c: f"mix_{c}" for c in limits.columns})
+    return limits.alias("limit")
 
 
 def _copies(source: Column, place: Column) -> tuple[Column, Column]:
     """The condition that joins a row to its source's limits, and the times
     the row is then taken."""
-    copies = F.col("mix_whole") + F.when(place < F.col("mix_below"), 1).otherwise(0)
-    return source.eqNullSafe(F.col("mix_source")), copies.cast("int")
+    copies = F.col("limit.whole") + F.when(place < F.col("limit.below"), 1).otherwise(0)
+    return source.eqNullSafe(F.col("limit.source")), copies.cast("int")
 
 
 def plan(
@@ -113,9 +113,9 @@ def plan(
     Null texts have size 0, null sources form one source; an empty table gives
     no rows.  No row is taken more than ``most`` times."""
     measured = stored(measure(df, key, text, source), "mix_sizes")
-    same, copies = _copies(F.col("source"), F.col("hash"))
-    return measured.join(_limits(measured, weights, most), same).select(
-        "key", "source", "size", F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"), copies.alias("copies")
+    same, copies = _copies(F.col("row.source"), F.col("row.hash"))
+    return measured.alias("row").join(_limits(measured, weights, most), same).select(
+        "row.key", "row.source", "row.size", "limit.source_size", "limit.target", copies.alias("copies")
     )
 
 
@@ -128,5 +128,5 @@ def mixed(
     limits = _limits(stored(measure(df, key, text, source), "mix_sizes"), weights, most)
     same, copies = _copies(F.col(f"row.`{source}`"), place_of(F.col(f"row.`{key}`"), F.col(f"row.`{text}`")))
     repeats = F.explode(F.array_repeat(F.lit(0), copies))
-    joined = df.alias("row").join(limits.alias("limit"), same).select("row.*", repeats.alias("mix_repeat"))
+    joined = df.alias("row").join(limits, same).select("row.*", repeats.alias("mix_repeat"))
     return joined.select(*[joined[i] for i in range(len(df.columns))])

@@ -121,7 +121,8 @@ def grow(runs: DataFrame, symbols: int, least: float, divergence: float = 20.0,
 
     A context must make up ``least`` of the corpus, so at most ``1 / least`` of
     each length reach the driver, however large the corpus is.  It is retained
-    if its count times its divergence (in nats) from its suffix reaches
+    if its count times its divergence (in nats) from its suffix exceeds the
+    number of words seen after it, which chance alone comes near, by
     ``divergence``, or if a longer retained context needs it."""
     context = lambda k: F.struct(
         F.lit(k).alias("k"), F.shiftright("run", BITS).bitwiseAND(F.lit((1 << BITS * k) - 1)).alias("context"), F.col("run").bitwiseAND(F.lit(MASK)).alias("next")
@@ -140,7 +141,7 @@ def grow(runs: DataFrame, symbols: int, least: float, divergence: float = 20.0,
         seen[[next_ for next_, _ in after]] = [c for _, c in after]
         spread[(k, context_)] = (seen + smoothing * shorter) / (n + smoothing)
         share = seen[seen > 0] / n
-        if n * (share * np.log(share / shorter[seen > 0])).sum() >= divergence:
+        if n * (share * np.log(share / shorter[seen > 0])).sum() >= divergence + len(share):
             keep |= {suffix(i, context_) for i in range(k + 1)}
     nodes = {key: i for i, key in enumerate(sorted(keep), 1)}
     child = np.zeros((len(nodes) + 1, symbols), np.int32)

@@ -33,11 +33,13 @@ class Filters:
     """``blocks`` blocks with ``each`` directions make ``each ** blocks``
     filters; a random vector passes ``passed`` of them on average.  The more
     pass, the fewer close pairs are missed; the more filters there are, the
-    smaller is each bucket, so ``each`` should grow with the table."""
+    smaller is each bucket, so ``each`` should grow with the table.  A vector
+    that lies in fewer than ``fewest`` caps takes its nearest ones."""
 
     blocks: int = 2
     each: int = 64
     passed: float = 30.0
+    fewest: int = 12
     seed: int = 5
 
     def directions(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +67,15 @@ class Filters:
             sums = total[:, None] + block[row]
             at, which = np.nonzero(sums + rest[row][:, None] >= height)
             row, found, total = row[at], found[at] * self.each + which, sums[at, which]
-        return row, found
+        few = np.flatnonzero(np.bincount(row, minlength=len(vectors)) < self.fewest)
+        if not len(few):
+            return row, found
+        every = np.zeros((len(few), 1))
+        for block in scores:
+            every = (every[:, :, None] + block[few][:, None, :]).reshape(len(few), -1)
+        nearest = np.argpartition(-every, self.fewest - 1, axis=1)[:, : self.fewest]
+        enough = ~np.isin(row, few)
+        return np.append(row[enough], np.repeat(few, self.fewest)), np.append(found[enough], nearest.ravel())
 
 
 def _unit(vectors: pa.ListArray) -> np.ndarray:

@@ -16,15 +16,17 @@ def labelled_sample(
     """Texts and 0/1 labels of at most ``rows`` labelled rows, for fitting a
     model on the driver.
 
-    Rows are drawn by a hash of their key, so reruns draw the same ones.  Texts
-    of over ``longest`` bytes are not learned from, which with ``rows`` bounds
-    the sample's memory; null texts and labels are left out."""
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("labelled_key"), F.col(label).alias("y"))
+    Labels are drawn by a hash of their key, so reruns draw the same ones, and
+    only the drawn keys, a bounded number, are joined to the texts.  Texts of
+    over ``longest`` bytes are not learned from, which with ``rows`` bounds the
+    sample's memory; null texts and labels are left out."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+    known = known.select(F.col(key).alias("labelled_key"), F.col(label).alias("y"), F.xxhash64(key).alias("order"))
+    drawn = known.orderBy("order", "labelled_key", "y").limit(rows)
     texts = df.select(F.col(key).alias("sample_key"), F.col(text).cast("binary").alias("x"))
     short = texts.where(F.octet_length("x") <= longest)
-    drawn = short.join(known, F.col("sample_key") == F.col("labelled_key"))
-    order = F.xxhash64("sample_key")
-    chosen = drawn.select("x", "y", order.alias("order")).orderBy("order", "y", "x").limit(rows).toArrow()
+    found = short.join(F.broadcast(drawn), F.col("sample_key") == F.col("labelled_key"))
+    chosen = found.select("x", "y", "order").orderBy("order", "y", "x").limit(rows).toArrow()
     return chosen.column("x").to_pylist(), chosen.column("y").to_numpy().astype(float)
 
 

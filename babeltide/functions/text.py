@@ -151,15 +151,16 @@ def white_space_words(c: Column | str) -> Column:
 def chunk_words(word_array: Column, max_words: int | Column) -> Column:
     """Consecutive groups of at most ``max_words`` words, each joined by one
     space; the last group may be shorter, and nothing is dropped."""
-    n = F.size(word_array)
     m = max_words if isinstance(max_words, Column) else F.lit(max_words)
-    n_chunks = F.ceil(n / m).cast("int")
-    return F.when(n <= 0, empty_string_array()).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), n_chunks - 1),
-            lambda i: F.array_join(F.slice(word_array, i * m + 1, m), " "),
+
+    def groups(found: Column) -> Column:
+        last = F.ceil(F.size(found) / m).cast("int") - 1
+        return F.when(F.size(found) <= 0, empty_string_array()).otherwise(
+            F.transform(F.sequence(F.lit(0), last), lambda i: F.array_join(F.slice(found, i * m + 1, m), " "))
         )
-    )
+
+    # as a lambda variable the words are found once, not once per group
+    return F.transform(F.array(word_array), groups)[0]
 
 
 def code_points(c: Column | str) -> Column:

@@ -6,28 +6,28 @@ word-for-word lexicons: a sentence is cut into alternating word and
 non-word pieces, word pieces are looked up by their lower-cased form in the
 lexicon of the language's model, and the pieces are joined back in order.
 
-Models are a fixed set, independent of data volume, so the lexicon rows of
-the languages present are broadcast after their row count is checked; a
-larger lexicon falls back to a shuffle join.
-
-A neural model can replace the lexicon through :func:`translate_with`,
-which runs a user-supplied ``load(src, tgt)`` inside ``mapInPandas`` and
-keeps one loaded model per language in each Python worker.
+A neural model can replace the lexicon: give :func:`translate_messages` a
+``load(src, tgt)`` that returns a function from texts to translations.  Such a
+model gets no more words at a time than its language's ``max_words``.
 """
 
 from __future__ import annotations
 
+import uuid
+from itertools import islice
 from typing import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from babeltide.functions.text import WORD_PATTERN, sentences, word_and_gap_pieces
+from babeltide.functions.text import WORD_PATTERN, chunk_words, sentences, white_space_words, word_and_gap_pieces
 
 TARGET = "eng"
 
+#: Words a model takes at a time if its table row names no valid limit.
+MAX_WORDS = 30
+
 TRANSLATED = "translated"
 SAME_LANGUAGE = "same_language"
 NO_MODEL = "no_model"
@@ -36,10 +36,12 @@ EMPTY = "empty"
 
 def english_models(mt_models: DataFrame, target: str = TARGET) -> DataFrame:
     """One model per source language: the active one into ``target`` with
-    the highest model_id.  Columns ``lang, model_id, max_words``."""
+    the highest model_id.  Columns ``lang, model_id, max_words``; a limit below
+    1 becomes ``MAX_WORDS``."""
     active = mt_models.where(F.col("active") & (F.col("tgt") == target))
     best = active.groupBy("src").agg(F.max_by(F.struct("model_id", "max_words"), "model_id").alias("m"))
-    return best.select(F.col("src").alias("lang"), "m.model_id", "m.max_words")
+    limit = F.when(F.col("m.max_words") >= 1, F.col("m.max_words")).otherwise(MAX_WORDS)
+    return best.select(F.col("src").alias("lang"), "m.model_id", limit.alias("max_words"))
 
 
 def model_lexicon(lexicon: DataFrame, models: DataFrame) -> DataFrame:
@@ -99,25 +101,45 @@ def sentence_rows(messages: DataFrame, key: str, text_col: str, lang_col: str =
     )
 
 
+def with_status(messages: DataFrame, text_col: str, models: DataFrame, lang_col: str = "lang") -> DataFrame:
+    """``messages`` with ``status``: 'empty' (no sentences), 'same_language'
+    (English already), 'no_model' or 'translated', in this order."""
+    has_model = models.select(F.col("lang").alias("__ml"), F.lit(True).alias("__has"))
+    joined = messages.join(F.broadcast(has_model), F.col(lang_col) == F.col("__ml"), "left")
+    status = (
+        F.when(F.size(sentences(text_col)) == 0, EMPTY)
+        .when(F.col(lang_col) == TARGET, SAME_LANGUAGE)
+        .when(F.col("__has").isNull(), NO_MODEL)
+        .otherwise(TRANSLATED)
+    )
+    return joined.select(*messages.columns, status.alias("status"))
+
+
+Loader = Callable[[str, str], Callable[[list[str]], list[str]]]
+
+
 def translate_messages(
     messages: DataFrame,
     key: str,
     text_col: str,
     models: DataFrame,
-    lexicon: DataFrame,
+    lexicon: DataFrame | None = None,
     lang_col: str = "lang",
+    load: Loader | None = None,
 ) -> DataFrame:
-    """Translate a text column row by row into English by each row's language.
+    """Translate a text column row by row into English by each row's language,
+    with the models that ``load`` returns or else with ``lexicon``.
 
-    Adds ``status`` and ``translation``: 'empty' (no sentences; null),
-    'same_language' (English; the text unchanged), 'no_model' (null) or
-    'translated' (translated sentences joined by one space in order).
-    Every input row comes back once."""
+    Adds ``status`` (see :func:`with_status`) and ``translation``: null for
+    'empty' and 'no_model', the text unchanged for 'same_language', else the
+    translated sentences joined by one space in order.  Every input row comes
+    back once."""
     sents = sentence_rows(messages, key, text_col, lang_col)
     need = sents.join(F.broadcast(models.select("lang")), "lang", "left_semi").where(
         F.col("lang") != TARGET
     )
-    done = translate_pairs(need.select("lang", "sentence").distinct(), models, lexicon)
+    pairs = need.select("lang", "sentence").distinct()
+    done = translate_with(pairs, models, load) if load else translate_pairs(pairs, models, lexicon)
     # Sentences find their translations by content key, so the join shuffles
     # a few bytes per sentence instead of its text.
     keyed = need.select(key, "lang", "sent_no", F.md5("sentence").alias("h"), F.length("sentence").alias("n"))
@@ -127,59 +149,52 @@ def translate_messages(
         .agg(F.array_sort(F.collect_list(F.struct("sent_no", "translation"))).alias("ts"))
         .select(key, F.array_join(F.transform("ts", lambda x: x["translation"]), " ").alias("__tr"))
     )
-    has_model = models.select(F.col("lang").alias("__ml"), F.lit(True).alias("__has"))
-    joined = (
-        messages.join(F.broadcast(has_model), F.col(lang_col) == F.col("__ml"), "left")
-        .join(per_msg, key, "left")
-    )
-    # The status is computed once per row and then reused, so the sentence
-    # regex is not evaluated again for each branch of the translation.
-    with_status = joined.withColumn(
-        "__status",
-        F.when(F.size(sentences(text_col)) == 0, EMPTY)
-        .when(F.col(lang_col) == TARGET, SAME_LANGUAGE)
-        .when(F.col("__has").isNull(), NO_MODEL)
-        .otherwise(TRANSLATED),
-    )
-    status = F.col("__status")
-    translation = (
-        F.when(status == SAME_LANGUAGE, F.col(text_col))
-        .when(status == TRANSLATED, F.col("__tr"))
-    )
-    return with_status.select(*messages.columns, status.alias("status"), translation.alias("translation"))
+    status = F.col("status")
+    translation = F.when(status == SAME_LANGUAGE, F.col(text_col)).when(status == TRANSLATED, F.col("__tr"))
+    joined = with_status(messages, text_col, models, lang_col).join(per_msg, key, "left")
+    return joined.select(*messages.columns, "status", translation.alias("translation"))
 
 
 # -- user-supplied models ----------------------------------------------------
 
-Loader = Callable[[str, str], Callable[[list[str]], list[str]]]
+#: The one model that a Python worker holds, by its use and language.
+_held: dict[tuple[str, str], Callable[[list[str]], list[str]]] = {}
 
 
-def translate_with(pairs: DataFrame, load: Loader, target: str = TARGET) -> DataFrame:
-    """Translate ``(lang, sentence)`` pairs with a user-supplied model.
+def _model(use: str, lang: str, load: Loader, target: str) -> Callable[[list[str]], list[str]]:
+    """This worker's model of ``lang``; the one before is released first."""
+    if (use, lang) not in _held:
+        _held.clear()
+        _held[use, lang] = load(lang, target)
+    return _held[use, lang]
 
-    ``load(src, tgt)`` must be picklable and return a function from a list
-    of sentences to a list of the same length.  Pairs are clustered by
-    language and each Python worker keeps the models it has loaded, so a
-    language's model is loaded once per worker, never per row."""
-    schema = StructType(
-        [StructField("lang", StringType()), StructField("sentence", StringType()),
-         StructField("translation", StringType())]
-    )
+
+def translate_with(pairs: DataFrame, models: DataFrame, load: Loader, target: str = TARGET) -> DataFrame:
+    """Translate distinct ``(lang, sentence)`` pairs with user-supplied models;
+    returns the columns of :func:`translate_pairs`.
+
+    ``load(src, tgt)`` must be picklable and return a function from a list of
+    texts to a list of the same length.  A sentence is handed over in
+    consecutive pieces of at most ``max_words`` words, whose translations are
+    joined by a space.  Tasks take ranges of languages in order, and a worker
+    keeps its model from task to task, so it loads each language once and
+    holds one model at a time."""
+    use = uuid.uuid4().hex
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        cache: dict[str, Callable[[list[str]], list[str]]] = {}
-        for pdf in batches:
-            out = []
-            for lang, part in pdf.groupby("lang", sort=False):
-                if lang not in cache:
-                    cache[lang] = load(lang, target)
-                texts = part["sentence"].tolist()
-                result = cache[lang](texts)
-                if len(result) != len(texts):
-                    raise ValueError(f"model for {lang} returned {len(result)} of {len(texts)}")
-                out.append(pd.DataFrame({"lang": lang, "sentence": texts, "translation": result}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    clustered = pairs.select("lang", "sentence").repartition("lang", "sentence").sortWithinPartitions("lang")
-    return clustered.mapInPandas(run, schema)
+        for batch in batches:
+            for lang, part in batch.groupby("lang"):
+                pieces = [p for ps in part["pieces"] for p in ps]
+                done = _model(use, lang, load, target)(pieces)
+                if len(done) != len(pieces):
+                    raise ValueError(f"the model for {lang} returned {len(done)} of {len(pieces)} texts")
+                rest = iter(done)
+                joined = [" ".join(islice(rest, len(ps))) for ps in part["pieces"]]
+                yield part.assign(translation=joined)[["lang", "sentence", "translation", "h", "n"]]
+
+    pieces = chunk_words(white_space_words("sentence"), F.col("max_words"))
+    cut = pairs.join(F.broadcast(models.select("lang", "max_words")), "lang").select(
+        "lang", "sentence", pieces.alias("pieces"), F.md5("sentence").alias("h"), F.length("sentence").alias("n")
+    )
+    ranged = cut.repartitionByRange("lang", "h").sortWithinPartitions("lang")
+    return ranged.mapInPandas(run, "lang string, sentence string, translation string, h string, n int")

@@ -186,6 +186,34 @@ def language_mix_by_channel(spark: SparkSession, base: str) -> DataFrame:
     return per.withColumn("share", F.col("n_messages") / total)
 
 
+def weekly_drift(messages: DataFrame) -> DataFrame:
+    """Language mix of ``messages(channel_norm, week, lang)`` per channel and
+    week beside that of the week before.
+
+    ``drift`` is half the sum of all changes in share: 0 for the same mix, 1
+    for nothing in common, null after a week without messages."""
+    counts = messages.groupBy("channel_norm", "week", "lang").agg(F.count(F.lit(1)).alias("n"))
+    now = counts.withColumn("before", F.lit(0).cast("bigint"))
+    later = counts.select("channel_norm", F.date_add("week", 7).alias("week"), "lang", F.lit(0).cast("bigint").alias("n"), F.col("n").alias("before"))
+    both = now.unionByName(later).groupBy("channel_norm", "week", "lang").agg(F.sum("n").alias("n_messages"), F.sum("before").alias("before"))
+    of_week = Window.partitionBy("channel_norm", "week")
+    totals = both.withColumn("total", F.sum("n_messages").over(of_week)).withColumn("total_before", F.sum("before").over(of_week))
+    shares = totals.where("total > 0").select(
+        "channel_norm", "week", "lang", "n_messages",
+        (F.col("n_messages") / F.col("total")).alias("share"),
+        F.try_divide("before", "total_before").alias("prev_share"),
+    ).withColumn("change", F.col("share") - F.col("prev_share"))
+    return shares.withColumn("drift", F.sum(F.abs("change")).over(of_week) / 2)
+
+
+def detector_drift_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """Each channel's language mix per UTC calendar week against the week
+    before, to spot clients whose traffic changes language."""
+    t = common.tagged_latest(spark, base, 1, extra=["channel", "created_at"]).where("created_at is not null")
+    week = F.trunc(utc_day("created_at"), "week").alias("week")
+    return weekly_drift(t.select(normalize_channel("channel").alias("channel_norm"), week, "lang"))
+
+
 def language_daily_trend(spark: SparkSession, base: str) -> DataFrame:
     """New messages and distinct accounts per UTC creation day and language."""
     t = common.tagged_latest(spark, base, 1, extra=["account_id", "created_at"])

@@ -1,5 +1,9 @@
 """Routed translation with a word-for-word stand-in model."""
 
+import math
+from collections import Counter
+
+import pytest
 
 from babeltide.operators import translate as tr
 from babeltide.plans import translation
@@ -50,15 +54,55 @@ def test_sentences_joined_in_order(spark):
     assert out["translation"] == "the cat! the cat? cat"
 
 
-def test_user_model_loaded_per_language(spark):
-    pairs = spark.createDataFrame([("spa", "hola"), ("deu", "hallo"), ("spa", "adios")],
-                                  "lang string, sentence string")
+def test_supplied_models_get_bounded_pieces_and_load_once(spark, tmp_path):
+    log = str(tmp_path / "loads")
+    long = " ".join(f"w{i}" for i in range(65))
+    msgs = spark.createDataFrame(
+        [(1, "spa", long), (2, "deu", "eins zwei. drei"), (3, "eng", "one"), (4, "fra", "un"), (5, "spa", None)]
+        + [(i, "spa", f"hola {i}") for i in range(6, 200)],
+        "id long, lang string, text string",
+    )
 
     def load(src, tgt):
-        return lambda texts: [f"{src}>{tgt}:{t}" for t in texts]
-
-    got = {(r["lang"], r["sentence"]): r["translation"] for r in tr.translate_with(pairs, load).collect()}
-    assert got[("spa", "hola")] == "spa>eng:hola" and got[("deu", "hallo")] == "deu>eng:hallo"
+        import os
+
+        with open(log, "a") as f:
+            f.write(f"{os.getpid()} {src}\n")
+        return lambda texts: [f"{src}>{tgt}:{len(t.split())}" for t in texts]
+
+    rows = tr.translate_messages(msgs, "id", "text", _models(spark), load=load).collect()
+    got = {r["id"]: (r["status"], r["translation"]) for r in rows}
+    assert len(rows) == 199
+    assert got[1] == ("translated", "spa>eng:30 spa>eng:30 spa>eng:5")
+    assert got[2] == ("translated", "deu>eng:2 deu>eng:1")
+    assert got[3] == ("same_language", "one") and got[4] == ("no_model", None) and got[5] == ("empty", None)
+    with open(log) as f:
+        loads = f.read().splitlines()
+    assert len(loads) == len(set(loads))
+
+
+def test_bleu_of_hand_worked_sentences(spark):
+    translated = spark.createDataFrame(
+        [("deu", "s1", "a b c d e"), ("deu", "s2", "a a"), ("spa", "s1", "x y")], "lang string, sentence string, translation string"
+    )
+    references = spark.createDataFrame(
+        [("deu", "s1", "a b c d f g"), ("deu", "s2", "a b"), ("spa", "s1", "x y")], "lang string, sentence string, reference string"
+    )
+    got = {r["lang"]: r for r in translation.evaluate_translation(translated, references).collect()}
+    # matches of one to four words: 5 of 7, 3 of 5, 2 of 3, 1 of 2; 8 reference words for 7
+    assert got["deu"]["bleu"] == pytest.approx((5 / 7 * 3 / 5 * 2 / 3 * 1 / 2) ** 0.25 * math.exp(1 - 8 / 7))
+    assert tuple(got["deu"])[1:4] == (2, 7, 8)
+    assert got["spa"]["bleu"] == 0  # too short for runs of three words
+
+
+def test_status_by_channel_counts_every_message(spark, sf0001):
+    status = translation.translation_status_by_channel(spark, sf0001).collect()
+    routed = translation.translate_routed(spark, sf0001).groupBy("status").count().collect()
+    found = Counter()
+    for r in status:
+        found[r["status"]] += r["n_messages"]
+        assert r["langs"] == sorted(set(r["langs"]))
+    assert found == {r["status"]: r["count"] for r in routed}
 
 
 def test_23_languages_make_waves_of_10_10_3(spark):

@@ -1,9 +1,10 @@
 """A linear toxicity classifier on character n-grams.
 
-Whether an n-gram occurs in a text is scaled by its naive Bayes log-count
-ratio, the log of how much more often it occurs in toxic labelled texts, and a
-logistic regression is fitted on these features.  Common n-grams get features
-near zero, so few telling ones decide, however long the text is.
+How densely an n-gram occurs in a text is scaled by its naive Bayes log-count
+ratio, the log of how much denser it is in toxic labelled texts, and a logistic
+regression is fitted on these features.  Common n-grams get features near zero,
+so few telling ones decide.  Densities keep long texts, in which any n-gram may
+turn up by chance, comparable with short ones.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from babeltide.llm.learning import labelled_sample, score_rows
 #: Lengths of the n-grams, and the bits of their hashes.
 LENGTHS = (4, 5, 6)
 HASH_BITS = 20
+
+#: An n-gram that occurs once in so many bytes has density one half.
+SPAN = 300
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -36,6 +40,13 @@ def grams(text: bytes) -> np.ndarray:
     return np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
 
 
+def densities(found: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes among ``found`` and their densities, from 0 to 1,
+    in a text of ``size`` bytes."""
+    codes, times = np.unique(found, return_counts=True)
+    return codes, times / (times + size / SPAN)
+
+
 @dataclass(frozen=True)
 class Model:
     """A weight per hash, zero for most, and the intercept."""
@@ -45,18 +56,18 @@ class Model:
 
     def score(self, text: bytes) -> float:
         found = grams(text)
-        telling = np.unique(found[self.weights[found] != 0])
-        return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[telling].sum(), -30, 30))))
+        telling, density = densities(found[self.weights[found] != 0], len(text))
+        return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[telling] @ density, -30, 30))))
 
 
 def fit(
-    df: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 6000, prior: float = 10, ratio: float = 1.5,
+    df: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 6000, prior: float = 2, ratio: float = 1.5,
     penalty: float = 1e-4, steps: int = 300, key: str = "doc_id", text: str = "text",
 ) -> Model:
     """Learn from at most ``rows`` labelled rows.
 
-    Counts start from ``prior`` texts with the usual share of toxic ones, which
-    keeps rare n-grams near zero.  A log-count ratio under ``ratio`` either way
+    Sums of densities start from ``prior`` with the usual share of toxic texts,
+    which keeps rare n-grams near zero.  A log-count ratio under ``ratio`` either way
     tells nothing and gets weight zero.  With labels of one kind or none, every
     text gets the smoothed share of toxic labels."""
     texts, y = labelled_sample(df, labels, label, rows, key=key, text=text)
@@ -67,7 +78,8 @@ def fit(
         return constant
     counts = np.zeros((2, 1 << HASH_BITS))
     for t, v in zip(texts, y):
-        counts[int(v), np.unique(grams(t))] += 1
+        codes, density = densities(grams(t), len(t))
+        counts[int(v), codes] += density
     toxic = y.mean()
     ratios = np.log((counts[1] + prior * toxic) / (counts[0] + prior * (1 - toxic)) * (1 - toxic) / toxic)
     ratios[np.abs(ratios) < ratio] = 0
@@ -76,14 +88,14 @@ def fit(
         return constant
     place = np.zeros(1 << HASH_BITS, np.int64)
     place[used] = np.arange(len(used))
-    rows_, columns = [], []
+    rows_, columns, values = [], [], []
     for i, t in enumerate(texts):
-        telling = np.unique(grams(t))
-        telling = place[telling[ratios[telling] != 0]]
+        found = grams(t)
+        telling, density = densities(found[ratios[found] != 0], len(t))
         rows_.append(np.full(len(telling), i))
-        columns.append(telling)
-    row, column = np.concatenate(rows_), np.concatenate(columns)
-    value = ratios[used][column]
+        columns.append(place[telling])
+        values.append(density * ratios[telling])
+    row, column, value = map(np.concatenate, (rows_, columns, values))
     w, b = _fit_sparse(row, column, value, y, len(used), penalty, steps)
     weights[used] = w * ratios[used]
     return Model(weights, b)

@@ -2,13 +2,16 @@
 
 A text's fingerprint has a bit set where over half of its shingles' hashes
 have it set, so similar texts differ in few bits.  Fingerprints within
-``max_bits`` bits of each other are linked without comparing all pairs: each
-fingerprint is cut into segments, the small Hamming balls within its segments
-are enumerated, and every member of a ball, with the other segments as they
-are, is an entry in a table.  Two fingerprints meet at an entry exactly when
-they are close enough.  An entry holds few different fingerprints by
-construction, whatever the data, so no bucket grows with a large group of
-copies: equal fingerprints are one from the start.
+``max_bits`` bits of each other are linked without comparing all pairs: the
+small Hamming ball around each fingerprint is enumerated, every member is an
+entry in a table, fingerprints that meet at an entry are fetched, and their
+whole distance is verified.
+
+Multi-index hashing usually keys its tables by one segment of the fingerprint.
+Within a large group of near-copies most fingerprints share a segment, and such
+a bucket would grow with the group.  So the whole fingerprint is the key here:
+an entry holds no more fingerprints than a ball has members, whatever the data,
+and equal fingerprints are one from the start.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from babeltide.llm.components import components
 from babeltide.llm.shared import free_name, stored
 
 BITS = 64
-SEGMENTS = 2
 SEED = 42
 
 
@@ -60,11 +62,8 @@ def fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text", shingle
 
 
 def ball(radius: int) -> list[int]:
-    """Masks that flip up to ``radius`` bits, those within one segment first,
-    then those that share the flips between segments."""
-    width = BITS // SEGMENTS
+    """Masks that flip up to ``radius`` bits."""
     flips = [bits for n in range(radius + 1) for bits in combinations(range(BITS), n)]
-    flips.sort(key=lambda bits: (len({b // width for b in bits}) > 1, len(bits)))
     masks = [sum(1 << b for b in bits) for bits in flips]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 

@@ -21,30 +21,46 @@ from babeltide.llm.shared import WORD, free_name, let, stored
 
 #: A candidate: 16 letters, digits or signs of base64 at least, one a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+
+#: Characters beside a candidate that are kept with it, and the pattern that
+#: captures a candidate's surroundings within its word: before, itself, after.
+NEAR = 60
+IN_WORD = (
+    r"(?s)(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]{16})"
+    rf"(?<=(^.{{0,{NEAR}}}|.{{{NEAR}}}))([A-Za-z0-9+/_=-]+)(?=(.{{0,{NEAR}}}))"
+)
 CHANGES = r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"
 NAMES = r"(?i)token|secret|passw|api.?key|access.?key|private.?key|credential|bearer|auth"
 PATH = r"://|@|^\.{0,2}/|\\|/.*/|\.(?i:html?|js|css|png|jpe?g|pdf|txt|com|org|net)\b"
-FEATURES = ["size", "changes", "digits", "coverage", "in_path", "named", "assigned", "quoted"]
+QUOTES = "\"'`"
+FEATURES = ["size", "changes", "digits", "coverage", "in_path", "named", "named_after", "assigned", "quoted"]
 
 
 def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per candidate: ``key, word_no, value`` and its features.
 
-    The dictionary is what the texts with candidates themselves use: runs of
-    three letters or more that are words of their own at least five times."""
+    A word such as a line of packed JSON may hold many candidates; each brings
+    only its near surroundings along.  The dictionary is what the texts with
+    candidates themselves use: runs of three letters or more that are words of
+    their own at least five times."""
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))
     around = lambda w: F.filter(
         F.transform(
             w,
             lambda x, i: F.struct(
-                i.alias("word_no"), x.alias("word"), F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)).alias("before"), F.get(w, i + 1).alias("after")
+                i.alias("word_no"), x.alias("word"),
+                F.right(F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)), F.lit(NEAR)).alias("before"),
+                F.left(F.get(w, i + 1), F.lit(NEAR)).alias("after"),
             ),
         ),
         lambda s: s["word"].rlike(CANDIDATE),
     )
     suspects = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(CANDIDATE))
     found = suspects.select("key", F.explode(let(words, around)).alias("s")).select("key", "s.*")
-    found = stored(found.withColumn("value", F.regexp_extract("word", CANDIDATE, 0)), "secret_candidates")
+    part = lambda n, name: F.regexp_extract_all("word", F.lit(IN_WORD), F.lit(n)).alias(name)
+    found = found.select("key", "word_no", "before", "after", part(1, "lead"), part(2, "value"), part(3, "trail"))
+    found = found.select("key", "word_no", "before", "after", F.explode(F.arrays_zip("lead", "value", "trail")).alias("s"))
+    found = stored(found.select("key", "word_no", "before", "after", "s.*"), "secret_candidates")
 
     usual = suspects.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)[a-z]{3,}(?!\S)"), F.lit(0))).alias("run"))
     dictionary = usual.groupBy("run").count().where("count >= 5").select("run")
@@ -53,16 +69,21 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
     flag = lambda c: c.cast("double")
     size = F.length("value").cast("double")
+    # what belongs to the value within its word, and the words before it unless something else stands between
+    field = F.regexp_extract("lead", "[^,;&]*$", 0)
+    name = F.concat_ws(" ", F.when(field == F.col("lead"), F.col("before")), F.concat(field, "value"))
+    path = F.concat(F.regexp_extract("lead", f"[^,;{QUOTES}]*$", 0), "value", F.regexp_extract("trail", f"^[^,;{QUOTES}]*", 0))
     return found.join(covered, "value", "left").select(
         "key", "word_no", "value",
         size.alias("size"),
         (F.regexp_count("value", F.lit(CHANGES)) / size).alias("changes"),
         (F.regexp_count("value", F.lit("[0-9]")) / size).alias("digits"),
         (F.coalesce("covered", F.lit(0)) / size).alias("coverage"),
-        flag(F.col("word").rlike(PATH)).alias("in_path"),
-        flag(F.concat_ws(" ", "before", "word").rlike(NAMES)).alias("named"),
-        flag(F.concat_ws(" ", "before", "word").rlike(r"[=:]\s*[\"']?[A-Za-z0-9+/_=-]*$|[=:]\s")).alias("assigned"),
-        flag(F.col("word").rlike("[\"'`][A-Za-z0-9+/_=-]{16,}[\"'`]")).alias("quoted"),
+        flag(path.rlike(PATH)).alias("in_path"),
+        flag(name.rlike(NAMES)).alias("named"),
+        flag(F.coalesce("after", F.lit("")).rlike(NAMES)).alias("named_after"),
+        flag(F.concat_ws(" ", "before", "lead").rlike(rf"[=:][\s{QUOTES}]*$") | F.col("value").rlike("[A-Za-z]=[A-Za-z0-9]")).alias("assigned"),
+        flag(F.col("lead").rlike(f"[{QUOTES}]$") & F.col("trail").rlike(f"^[{QUOTES}]")).alias("quoted"),
     )
 
 

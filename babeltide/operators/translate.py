@@ -101,14 +101,16 @@ def sentence_rows(messages: DataFrame, key: str, text_col: str, lang_col: str =
     )
 
 
-def with_status(messages: DataFrame, text_col: str, models: DataFrame, lang_col: str = "lang") -> DataFrame:
+def with_status(
+    messages: DataFrame, text_col: str, models: DataFrame, lang_col: str = "lang", target: str = TARGET
+) -> DataFrame:
     """``messages`` with ``status``: 'empty' (no sentences), 'same_language'
-    (English already), 'no_model' or 'translated', in this order."""
+    (``target`` already), 'no_model' or 'translated', in this order."""
     has_model = models.select(F.col("lang").alias("__ml"), F.lit(True).alias("__has"))
     joined = messages.join(F.broadcast(has_model), F.col(lang_col) == F.col("__ml"), "left")
     status = (
         F.when(F.size(sentences(text_col)) == 0, EMPTY)
-        .when(F.col(lang_col) == TARGET, SAME_LANGUAGE)
+        .when(F.col(lang_col) == target, SAME_LANGUAGE)
         .when(F.col("__has").isNull(), NO_MODEL)
         .otherwise(TRANSLATED)
     )
@@ -134,27 +136,84 @@ def translate_messages(
     'empty' and 'no_model', the text unchanged for 'same_language', else the
     translated sentences joined by one space in order.  Every input row comes
     back once."""
+    translate = lambda pairs: translate_with(pairs, models, load) if load else translate_pairs(pairs, models, lexicon)
+    return translate_messages_by(messages, key, text_col, models, translate, lang_col)
+
+
+def translate_messages_by(
+    messages: DataFrame,
+    key: str,
+    text_col: str,
+    models: DataFrame,
+    translate: Callable[[DataFrame], DataFrame],
+    lang_col: str = "lang",
+    target: str = TARGET,
+) -> DataFrame:
+    """:func:`translate_messages` into any ``target``.  ``translate`` turns
+    distinct ``(lang, sentence)`` pairs of the languages in ``models`` into
+    ``lang, translation`` and the content key ``h, n`` of each sentence."""
     sents = sentence_rows(messages, key, text_col, lang_col)
     need = sents.join(F.broadcast(models.select("lang")), "lang", "left_semi").where(
-        F.col("lang") != TARGET
+        F.col("lang") != target
     )
     pairs = need.select("lang", "sentence").distinct()
-    done = translate_with(pairs, models, load) if load else translate_pairs(pairs, models, lexicon)
     # Sentences find their translations by content key, so the join shuffles
     # a few bytes per sentence instead of its text.
     keyed = need.select(key, "lang", "sent_no", F.md5("sentence").alias("h"), F.length("sentence").alias("n"))
     per_msg = (
-        keyed.join(done.select("lang", "h", "n", "translation"), ["lang", "h", "n"])
+        keyed.join(translate(pairs).select("lang", "h", "n", "translation"), ["lang", "h", "n"])
         .groupBy(key)
         .agg(F.array_sort(F.collect_list(F.struct("sent_no", "translation"))).alias("ts"))
         .select(key, F.array_join(F.transform("ts", lambda x: x["translation"]), " ").alias("__tr"))
     )
     status = F.col("status")
     translation = F.when(status == SAME_LANGUAGE, F.col(text_col)).when(status == TRANSLATED, F.col("__tr"))
-    joined = with_status(messages, text_col, models, lang_col).join(per_msg, key, "left")
+    joined = with_status(messages, text_col, models, lang_col, target).join(per_msg, key, "left")
     return joined.select(*messages.columns, "status", translation.alias("translation"))
 
 
+# -- chains of models --------------------------------------------------------
+
+def routes_to(mt_models: DataFrame, target: str) -> dict[str, list[tuple[str, int]]]:
+    """For every language with a chain of active models to ``target``: the
+    languages on its shortest chain, each with the model that leads there.  Of
+    equally short chains, the one whose codes come first is taken.
+
+    There is at most one row per pair of languages to collect."""
+    active = mt_models.where("active").groupBy("src", "tgt").agg(F.max("model_id").alias("model_id"))
+    into: dict[str, dict[str, int]] = {}
+    for r in active.collect():
+        into.setdefault(r["tgt"], {})[r["src"]] = r["model_id"]
+    routes: dict[str, list[tuple[str, int]]] = {target: []}
+    reached = [target]
+    while reached:
+        further: dict[str, list[tuple[str, int]]] = {}
+        for tgt in sorted(reached):  # the first code that leads on wins
+            for src, model_id in into.get(tgt, {}).items():
+                if src not in routes:
+                    further.setdefault(src, [(tgt, model_id), *routes[tgt]])
+        routes |= further
+        reached = list(further)
+    del routes[target]
+    return routes
+
+
+def translate_chain(pairs: DataFrame, steps: list[DataFrame], lexicon: DataFrame) -> DataFrame:
+    """Translate distinct ``(lang, sentence)`` pairs by several models, one
+    after another.  ``steps[i]`` holds ``lang, model_id`` for the languages that
+    take that many steps; each step works on what the one before it wrote.
+    Returns ``lang, h, n, translation`` with the content key of the sentence."""
+    key = lambda c: (F.md5(c).alias("text_h"), F.length(c).alias("text_n"))
+    now = pairs.select("lang", F.md5("sentence").alias("h"), F.length("sentence").alias("n"), F.col("sentence").alias("text"))
+    for models in steps:
+        done = translate_pairs(now.select("lang", F.col("text").alias("sentence")).distinct(), models, lexicon)
+        done = done.select("lang", F.col("h").alias("text_h"), F.col("n").alias("text_n"), "translation")
+        now = now.select("*", *key("text")).join(done, ["lang", "text_h", "text_n"], "left").select(
+            "lang", "h", "n", F.coalesce("translation", "text").alias("text")
+        )
+    return now.withColumnRenamed("text", "translation")
+
+
 # -- user-supplied models ----------------------------------------------------
 
 #: The one model that a Python worker holds, by its use and language.

@@ -72,6 +72,17 @@ def merge_highest(
     return a.join(b, F.col(f"a.{key}") == F.col(f"b.{key}"), "full_outer").select(*out)
 
 
+def grown_batches(batches: DataFrame, batch_col: str, done: DataFrame | None) -> list[tuple[str, int]]:
+    """Name and row count of each batch, such as a day, that ``done(batch,
+    n_rows)`` lacks or has with fewer rows; null names no batch."""
+    named = batches.where(F.col(batch_col).isNotNull())
+    sizes = named.groupBy(F.col(batch_col).cast("string").alias("batch")).agg(F.count("*").alias("n_rows"))
+    if done is not None:
+        known = done.groupBy("batch").agg(F.max("n_rows").alias("n_done"))
+        sizes = sizes.join(known, "batch", "left").where("n_done is null or n_rows > n_done").drop("n_done")
+    return [(r["batch"], r["n_rows"]) for r in sizes.orderBy("batch").collect()]
+
+
 def apply_batches(
     spark: SparkSession,
     root: str,
@@ -88,12 +99,8 @@ def apply_batches(
     ``prepare`` turns the pending rows into one row per key with the target's
     columns (for example: pick the best revision and tag it)."""
     version, path, log = current_version(spark, root)
-    sizes = batches.groupBy(F.col(batch_col).cast("string").alias("batch")).agg(F.count("*").alias("n_rows"))
-    if log is not None:
-        done = log.select(F.explode("batches").alias("b")).groupBy("b.batch").agg(F.max("b.n_rows").alias("n_done"))
-        sizes = sizes.join(done, "batch", "left").where("n_done is null or n_rows > n_done").drop("n_done")
-    # one row per batch, such as a day
-    applied = [(r["batch"], r["n_rows"]) for r in sizes.orderBy("batch").collect()]
+    done = None if log is None else log.select(F.explode("batches").alias("b")).select("b.*")
+    applied = grown_batches(batches, batch_col, done)
     if not applied:
         return read_current(spark, root)
     pending = batches.where(F.col(batch_col).cast("string").isin([b for b, _ in applied]))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from babeltide.operators import detector as det
 from babeltide.operators import training as trn
+from babeltide.operators.catalog import SENTINEL
 from babeltide.plans import common
 from babeltide.plans.detection import confusion
 from babeltide.session import dataset_key, job_path
+from babeltide.sources.versions import current
 
 
 def labelled_split(spark: SparkSession, base: str, split: str) -> DataFrame:
@@ -70,11 +72,9 @@ def train_cleaning_detector(
 def saved_detector(spark: SparkSession, base: str) -> PipelineModel:
     """The model saved by :func:`train_evaluate_detector`, trained first if absent."""
     path = trained_model_path(spark, base)
-    try:
-        return det.load_detector(path)
-    except Exception:
+    if current(spark, path) is None:
         train_evaluate_detector(spark, base)
-        return det.load_detector(path)
+    return det.load_detector(path)
 
 
 def retrain_detector(spark: SparkSession, base: str) -> DataFrame:
@@ -105,6 +105,40 @@ def train_tree_detector(spark: SparkSession, base: str) -> DataFrame:
     return _summary(spark, base, model, train.count())
 
 
+def train_chosen_languages(
+    spark: SparkSession, base: str, chosen: tuple[str, ...] = ("deu", "eng", "fra", "spa"),
+    ts: trn.TrainSettings = trn.TrainSettings(),
+) -> DataFrame:
+    """Train a small detector that tells ``chosen`` languages apart and reports
+    all others as unknown; save and reload it, and count per class how the test
+    corpus fares."""
+    labels = [SENTINEL, *sorted(set(chosen))]
+
+    def split(name: str) -> DataFrame:
+        rows = labelled_split(spark, base, name)
+        index = F.coalesce(F.array_position(F.lit(labels), F.col("expected")) - 1, F.lit(0))
+        index = F.greatest(index, F.lit(0)).cast("int")
+        return rows.select("sentence", index.alias("expected_index"), F.get(F.lit(labels), index).alias("expected"))
+
+    train = split("train")
+    model = trn.fit_detector(train, "sentence", "expected_index", labels, det.FeatureSettings(hash_width=512), ts)
+    path = job_path(spark, "models", "chosen-languages", "-".join(labels[1:]), dataset_key(base))
+    det.save_detector(model, path)
+    tagged = det.tag(split("test"), det.load_detector(path), "sentence", "predicted")
+    fits = train.groupBy(F.col("expected").alias("code")).agg(F.count("*").alias("n_train"))
+    tests = tagged.groupBy("expected", "predicted").agg(F.count("*").alias("n"))
+    sides = F.inline(F.array(
+        F.struct(F.col("expected").alias("code"), F.col("n").alias("test"), F.lit(0).alias("hit"), F.when(F.col("expected") == F.col("predicted"), F.col("n")).otherwise(0).alias("right")),
+        F.struct(F.col("predicted").alias("code"), F.lit(0).alias("test"), F.col("n").alias("hit"), F.lit(0).alias("right")),
+    ))
+    per = tests.select(sides).groupBy("code").agg(
+        F.sum("test").alias("n_test"), F.sum("hit").alias("n_predicted"), F.sum("right").alias("n_correct")
+    )
+    classes = spark.createDataFrame([(c,) for c in labels], "code string")
+    counts = ["n_train", "n_test", "n_predicted", "n_correct"]
+    return classes.join(fits, "code", "left").join(per, "code", "left").select("code", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 TUNE_WIDTHS = (512, 2048, 4096)
 TUNE_NORMS = (1.0, 2.0)
 

@@ -1,38 +1,40 @@
 """Scoring texts with a probabilistic suffix tree.
 
-A text is its words in lower case (A-Z) and an end.  The tree predicts each
-word from the longest context before it that the tree knows.  Contexts of up to
-``DEPTH`` words are counted over the whole training corpus; the frequent ones
-are candidates, and one is retained only if what follows it diverges from what
-follows its own shorter suffix.  Next-word distributions are smoothed towards
-that of the suffix.
-
-Frequent words are symbols of the tree.  All rarer ones share one symbol and
-are told apart by their own counts, of which part is set aside for words never
-seen.  These counts, and with them the baseline's, cover every word of the
-corpus and are joined, not collected.
+A text is a start, its words in lower case (A-Z) and an end.  The tree predicts
+each word from the longest context before it that the tree knows.  Every word
+is a symbol of its own.  Contexts of up to ``DEPTH`` words that occur often
+enough for a test are candidates, and one is retained only if what follows it
+diverges from what follows its own shorter suffix.  Next-word distributions are
+smoothed towards that of the suffix.
+
+The tree grows with the corpus, so it is a table.  Words and contexts go by
+64-bit hashes.  What a context changes in the probability of the next word is
+stored as a summand, so a text's score is the sum over its runs of words that
+the table holds, which takes one join and no search for the longest context.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from babeltide.llm.shared import stored
 
-#: Longest context in words; a context and the word after it are one number of
-#: ``BITS`` bits for each.
-DEPTH, BITS = 3, 12
-MASK = (1 << BITS) - 1
-START, END, RARE, FIRST = 0, 1, 2, 3
-#: Symbols worked on at a time, and counts held before they are passed on.
+#: Longest context in words.
+DEPTH = 3
+#: Words worked on at a time, and counts held before they are passed on.
 BLOCK, HELD = 1 << 20, 1_000_000
+#: A run's hash is that of the run without its last word, turned by so many bits, xor the last word's.
+TURN = 21
+#: Bits of a hash that find its place among the 64-bit numbers of a filter.
+PLACES = 21
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -57,161 +59,185 @@ def count_words(df: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _stream(texts: list[list[int] | np.ndarray]) -> np.ndarray:
-    """Texts one after another, ``DEPTH`` start symbols before and an end after each."""
-    return np.concatenate([x for t in texts for x in ([START] * DEPTH, t, [END])]).astype(np.int64)
+class Hashes(dict):
+    """The hash of each word, as Spark's ``xxhash64`` gives it."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= HELD:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word, 42)
+        return found
 
-def count_runs(df: DataFrame, symbols: dict[bytes, int], text: str = "text") -> DataFrame:
-    """``run, n``: how often each symbol follows each ``DEPTH`` symbols."""
 
-    def runs(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        stream = _stream(texts)
-        code = np.zeros(len(stream) - DEPTH, np.int64)
-        for i in range(DEPTH + 1):
-            code = (code << BITS) | stream[i : len(stream) - DEPTH + i]
-        return np.unique(code[stream[DEPTH:] != START], return_counts=True)
+#: No word holds white space.
+START, END = (int(np.uint64(Hashes()[w]).astype(np.int64)) for w in (b" ", b"\n"))
 
-    def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+def _stream(texts: list[list[bytes]], hashes: Hashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts one after another, and each one's place in its text."""
+    start, end = hashes[b" "], hashes[b"\n"]
+    stream = np.array([h for t in texts for h in (start, *[hashes[w] for w in t], end)], np.uint64)
+    sizes = np.array([len(t) + 2 for t in texts])
+    return stream, np.arange(len(stream)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _longer(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (runs << np.uint64(TURN) | runs >> np.uint64(64 - TURN)) ^ words
+
+
+def longer(run: str, word: str) -> Column:
+    """The hash of ``run`` with ``word`` after it."""
+    return F.shiftleft(run, TURN).bitwiseOR(F.shiftrightunsigned(run, 64 - TURN)).bitwiseXOR(F.col(word))
+
+
+def _before(stream: np.ndarray, k: int) -> np.ndarray:
+    """The run of ``k`` words before each place; those that reach into an earlier text mean nothing."""
+    runs = np.zeros(len(stream), np.uint64)
+    for i in range(k, 0, -1):
+        runs = _longer(runs, np.roll(stream, i))
+    return runs
+
+
+def filter_of(df: DataFrame, column: str) -> np.ndarray:
+    """A filter of fixed size that passes every hash in ``column``, and few
+    others unless there are very many.  It only saves work: what it lets pass
+    still meets a join."""
+    place, bit = F.shiftrightunsigned(column, 64 - PLACES).cast("int"), F.expr(f"shiftleft(1L, int({column} & 63))")
+    found = df.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << PLACES, np.uint64)
+    bits[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (bits[hashes >> np.uint64(64 - PLACES)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def count_following(df: DataFrame, k: int, wanted: np.ndarray, text: str = "text") -> DataFrame:
+    """``context, next, times``: how often each word follows each ``k`` words that pass the filter ``wanted``."""
+
+    def count(texts: list[list[bytes]], hashes: Hashes) -> pa.RecordBatch:
+        stream, at = _stream(texts, hashes)
+        context = _before(stream, k)
+        use = np.flatnonzero((at >= k) & _passes(wanted, context))
+        context, following = context[use], stream[use]
+        _, first, times = np.unique(_longer(context, following), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (context[first], following[first], times)], ["context", "next", "times"])
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        give = lambda found: pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["run", "n"])
-        found, waiting, size = [], [], 0
+        hashes, waiting, size = Hashes(), [], 0
         for part in parts:
             for x in part.column(0):
-                waiting.append([symbols.get(w, RARE) for w in words_of(x.as_py())])
-                size += len(waiting[-1]) + DEPTH + 1
+                waiting.append(words_of(x.as_py()))
+                size += len(waiting[-1]) + 2
                 if size >= BLOCK:
-                    found = [merge([*found, runs(waiting)])]
+                    yield count(waiting, hashes)
                     waiting, size = [], 0
-                    if len(found[0][0]) >= HELD:
-                        yield give(found.pop())
         if waiting:
-            found.append(runs(waiting))
-        if found:
-            yield give(merge(found))
-
-    counted = df.select(F.col(text).cast("binary")).mapInArrow(batches, "run long, n long")
-    return counted.groupBy("run").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class Tree:
-    """``child[node, symbol]`` is the context one symbol longer, 0 if the tree
-    has none; node 1 is the empty context.  ``log10[node, symbol]`` is the
-    smoothed probability of the next symbol."""
-
-    child: np.ndarray
-    log10: np.ndarray
-
-    def score(self, text: np.ndarray) -> float:
-        """The log10 probability of a text, given as symbols."""
-        stream = _stream([text])
-        at = best = np.ones(len(stream) - DEPTH, np.int32)
-        for i in range(1, DEPTH + 1):  # the longest suffix of what came before that is in the tree
-            at = self.child[at, stream[DEPTH - i : len(stream) - i]]
-            best = np.where(at > 0, at, best)
-        return float(self.log10[best, stream[DEPTH:]].sum(dtype=np.float64))
-
-
-def grow(runs: DataFrame, symbols: int, least: float, divergence: float = 20.0, smoothing: float = 20.0) -> Tree:
-    """The tree of ``runs(run, n)``.
-
-    A context must make up ``least`` of the corpus, so at most ``1 / least`` of
-    each length reach the driver, however large the corpus is.  It is retained
-    if its count times its divergence (in nats) from its suffix exceeds the
-    number of words seen after it, which chance alone comes near, by
-    ``divergence``, or if a longer retained context needs it."""
-    context = lambda k: F.struct(
-        F.lit(k).alias("k"), F.shiftright("run", BITS).bitwiseAND(F.lit((1 << BITS * k) - 1)).alias("context"), F.col("run").bitwiseAND(F.lit(MASK)).alias("next")
-    )
-    levels = runs.select("n", F.explode(F.array(*[context(k) for k in range(DEPTH + 1)])).alias("c")).groupBy("c").agg(F.sum("n").alias("n"))
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    followed = levels.groupBy("c.k", "c.context").agg(F.sum("n").alias("n"), F.collect_list(F.struct("c.next", "n")).alias("after"))
-    frequent = followed.where(F.col("n") >= least * total).orderBy("k", "context").collect()
-
-    suffix = lambda k, context: (k, context & ((1 << BITS * k) - 1))
-    uniform = np.full(symbols, 1 / symbols)
-    spread, keep = {(0, 0): uniform}, {(0, 0)}
-    for k, context_, n, after in frequent:
-        shorter = spread[suffix(k - 1, context_)] if k else uniform
-        seen = np.zeros(symbols)
-        seen[[next_ for next_, _ in after]] = [c for _, c in after]
-        spread[(k, context_)] = (seen + smoothing * shorter) / (n + smoothing)
-        share = seen[seen > 0] / n
-        if n * (share * np.log(share / shorter[seen > 0])).sum() >= divergence + len(share):
-            keep |= {suffix(i, context_) for i in range(k + 1)}
-    nodes = {key: i for i, key in enumerate(sorted(keep), 1)}
-    child = np.zeros((len(nodes) + 1, symbols), np.int32)
-    log10 = np.zeros((len(nodes) + 1, symbols), np.float32)
-    for (k, context_), node in nodes.items():
-        log10[node] = np.log10(spread[(k, context_)])
-        if k:
-            child[nodes[suffix(k - 1, context_)], context_ >> BITS * (k - 1)] = node
-    return Tree(child, log10)
-
-
-def score(df: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", least: float = 5e-4, common: float = 5e-6) -> DataFrame:
+            yield count(waiting, hashes)
+
+    counted = df.select(F.col(text).cast("binary")).mapInArrow(batches, "context long, next long, times long")
+    return counted.groupBy("context", "next").agg(F.sum("times").alias("times"))
+
+
+def grow(training: DataFrame, roots: DataFrame, ends: int, text: str = "text", least: int = 50, divergence: float = 20.0, smoothing: float = 20.0) -> tuple[DataFrame, DataFrame]:
+    """The tree, as ``run, weight`` for runs of two words or more, and for single words.
+
+    ``roots(next, n, p)`` are the words and the end with their counts and
+    probabilities.  A context is tested if it occurs ``least`` times, whatever
+    the size of the corpus.  It is retained if its count times its divergence
+    (in nats) from its suffix exceeds the number of words seen after it, which
+    chance alone comes near, by ``divergence``, or if a longer retained context
+    needs it."""
+    start = training.sparkSession.range(1).select(F.lit(START).alias("context"), F.lit(ends).cast("long").alias("n"))
+    contexts = roots.where(F.col("next") != END).select(F.col("next").alias("context"), "n").union(start).withColumn("shorter", F.lit(0).cast("long"))
+    shorter = roots.select(F.lit(0).cast("long").alias("shorter"), "next", F.col("p").alias("p_shorter"))
+    levels = []
+    for k in range(1, DEPTH + 1):
+        contexts = stored(contexts.where(F.col("n") >= least), "contexts")
+        seen = count_following(training, k, filter_of(contexts, "context"), text).join(contexts, "context").join(shorter, ["shorter", "next"])
+        level = stored(seen.withColumn("p", (F.col("times") + smoothing * F.col("p_shorter")) / (F.col("n") + smoothing)), "following")
+        levels.append((contexts, level))
+        contexts = level.where((F.col("times") >= least) & (F.col("next") != END)).select(
+            longer("context", "next").alias("context"), F.col("times").alias("n"), longer("shorter", "next").alias("shorter")
+        )
+        shorter = level.select(F.col("context").alias("shorter"), "next", F.col("p").alias("p_shorter"))
+
+    # a word not seen after a context has its probability after the suffix times this
+    unseen = F.log10(smoothing / (F.col("n") + smoothing))
+    needed, weights = None, []
+    for contexts, level in reversed(levels):
+        apart = F.sum(F.col("times") * F.log(F.col("times") / F.col("n") / F.col("p_shorter"))) - F.count("*")
+        kept = level.groupBy("context").agg(apart.alias("apart")).where(F.col("apart") >= divergence).select("context")
+        kept = stored(contexts.join(kept if needed is None else kept.union(needed), "context", "left_semi"), "retained_contexts")
+        needed = kept.select(F.col("shorter").alias("context"))
+        gain = F.log10("p") - F.log10("p_shorter") - unseen
+        weights.append(level.join(kept.select("context"), "context", "left_semi").select(longer("context", "next").alias("run"), gain.alias("weight")))
+        weights.append(kept.select(F.col("context").alias("run"), unseen.alias("weight")))
+    single = weights.pop()
+    return stored(reduce(DataFrame.union, weights), "suffix_tree"), single
+
+
+def score(df: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", least: int = 50, common: float = 5e-6) -> DataFrame:
     """``key, n_tokens, n_known, train_tokens, base_score, score`` per row of
     ``df``, learned from the texts of ``training``.
 
-    Words that make up ``least`` of the corpus are symbols.  Words that make up
-    ``common`` of it, at most ``1 / common`` of them, travel with the scoring
-    function; the counts of all rarer ones are joined.  Null and empty texts
+    Contexts that occur ``least`` times can enter the tree.  Words that make up
+    ``common`` of the corpus, at most ``1 / common`` of them, travel with the
+    scoring function; the counts of all rarer ones are joined.  Part of each
+    word's count is set aside for words never seen.  Null and empty texts
     consist of their end only; repeated rows are scored each; without training
-    rows every word is unknown and all symbols are equally likely."""
+    rows every word is unknown and as likely as the end."""
     counts = stored(count_words(training, text), "corpus_words")
     ends = training.count()
-    n_words, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_words, n_types, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     n, v = n_words + ends, n_types + (ends > 0)
+    aside = min(max(once, 1) / v, 0.75) if v else 0.0
+    unknown = float(np.log10(aside * v / n)) if n else float(np.log10(0.5))
+    end = float(np.log10((ends - aside) / n)) if n else unknown
+
+    of_end = df.sparkSession.range(1).select(F.lit(END).alias("next"), F.lit(ends).cast("long").alias("n")).where("n > 0")
+    roots = counts.select(F.xxhash64("word").alias("next"), "n").union(of_end).withColumn("p", (F.col("n") - aside) / max(n, 1))
+    tree, single = grow(training, roots, ends, text, least)
+    single = stored(single, "single_words")
+    end += sum(r["weight"] for r in single.where(F.col("run") == START).collect())
+    root = F.log10((F.col("n") - aside) / max(n, 1)) + F.coalesce("weight", F.lit(0.0))
+    counts = stored(counts.join(single, F.xxhash64("word") == F.col("run"), "left").select("word", "n", root.alias("root")), "word_weights")
     usual = counts.where(F.col("n") >= max(common * n, 1)).toArrow()
-    words, times = usual.column("word").to_pylist(), usual.column("n").to_numpy().astype(float)
-    symbol = np.full(len(words) + 1, RARE)
-    frequent = np.flatnonzero(times >= max(least * n, 2))
-    symbol[frequent] = FIRST + np.arange(len(frequent))
-    names = {words[i]: int(symbol[i]) for i in frequent}
-    tree = grow(count_runs(training, names, text), FIRST + len(names), least)
-
-    # rare words: part of each count is set aside for unknown ones
-    is_rare = F.col("n") < max(least * n, 2)
-    rare_n, rare_types, once = counts.where(is_rare).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    aside = min(max(once, 1) / rare_types, 0.75) if rare_types else 0.0
-    unknown = float(np.log10(aside * rare_types / rare_n)) if rare_n else 0.0
     # the last place of each table is for words that are not usual
-    base = np.append(np.log10(times + 1), 0)
-    among_rare = np.append(np.where(symbol[:-1] == RARE, np.log10((times - aside) / max(rare_n, 1)), 0), 0)
-    place = {w: i for i, w in enumerate(words)}
-    columns = ["key", "n_words", "usual_base", "usual_rare", "tree", "others"]
+    base = np.append(np.log10(usual.column("n").to_numpy().astype(float) + 1), 0)
+    roots_of = np.append(usual.column("root").to_numpy(), 0)
+    place = {w: i for i, w in enumerate(usual.column("word").to_pylist())}
+    in_tree = filter_of(tree, "run")
+    columns = ["key", "n_words", "usual_base", "usual_root", "others", "runs"]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Hashes()
         for part in parts:
             made = []
             for x in part.column(1):
                 text_words = words_of(x.as_py())
                 at = np.array([place.get(w, -1) for w in text_words], np.int64)
                 others = [text_words[i] for i in np.flatnonzero(at < 0)]
-                made.append((len(at), base[at].sum(), among_rare[at].sum(), tree.score(symbol[at]), others))
-            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+                stream, _ = _stream([text_words], hashes)
+                runs = np.concatenate([_longer(_before(stream, k), stream)[k:] for k in range(1, DEPTH + 1)])
+                made.append((len(at), base[at].sum(), roots_of[at].sum(), others, runs[_passes(in_tree, runs)].view(np.int64)))
+            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([part.column(0), *[pa.array([m[i] for m in made], k) for i, k in enumerate(kinds)]], columns)
 
     rows = df.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.mapInArrow(batches, f"key {kind}, n_words long, usual_base double, usual_rare double, tree double, others array<binary>")
+    scored = rows.mapInArrow(batches, f"key {kind}, n_words long, usual_base double, usual_root double, others array<binary>, runs array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text_scores")
     known = scored.select("row", F.explode("others").alias("word")).join(counts, "word")
-    summed = known.groupBy("row").agg(
-        F.sum(F.log10(F.col("n") + 1)).alias("other_base"),
-        F.sum(F.log10((F.col("n") - aside) / max(rare_n, 1))).alias("other_rare"),
-        F.count("*").alias("n_other"),
-    )
+    summed = known.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("other_base"), F.sum("root").alias("other_root"), F.count("*").alias("n_other"))
+    found = scored.select("row", F.explode("runs").alias("run")).join(tree, "run").groupBy("row").agg(F.sum("weight").alias("in_context"))
     tokens, none = F.col("n_words") + 1, F.lit(0)
     n_other, n_unknown = F.coalesce("n_other", none), F.size("others") - F.coalesce("n_other", none)
-    return scored.join(summed, "row", "left").select(
+    return scored.drop("runs").join(summed, "row", "left").join(found, "row", "left").select(
         "key", tokens.alias("n_tokens"),
         (F.col("n_words") - F.size("others") + n_other + int(ends > 0)).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("usual_base") + F.coalesce("other_base", none) + float(np.log10(ends + 1)) - tokens * float(np.log10(n + v + 1))).alias("base_score"),
-        (F.col("tree") + F.col("usual_rare") + F.coalesce("other_rare", none) + n_unknown * unknown).alias("score"),
+        (F.col("usual_root") + F.coalesce("other_root", none) + n_unknown * unknown + end + F.coalesce("in_context", none)).alias("score"),
     )

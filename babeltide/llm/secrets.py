@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by pattern, false ones removed by a forest.
 
-A pattern finds words that could hold a credential: long runs of letters and
-digits.  Most are numbers, addresses or identifiers.  A random forest decides
+Patterns find what could be a credential: long runs of letters and digits,
+whatever is assigned to a credential's name, and what stands between ``:`` and
+``@`` in an address.  Most long runs are numbers, addresses or identifiers.  A random forest decides
 from the candidate's length, the changes between kinds of characters, how much
 of it dictionary words cover, whether it is part of a path, and the words
 around it.  It is trained on labelled findings: those of a review, or, for a
@@ -19,43 +20,70 @@ from pyspark.sql import functions as F
 
 from babeltide.llm.shared import WORD, free_name, let, stored
 
-#: A candidate: 16 letters, digits or signs of base64 at least, one a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+QUOTES = "\"'`"
+#: Names that a credential is assigned to, and the signs that assign it.
+OWNER = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret).?key|credentials?)"
+SIGN = "[=:]{1,2}>?"
+GIVEN = f"{OWNER}[{QUOTES}]?{SIGN}"
+LOGIN = r"://[^/:@\s]{0,60}:"
+
+#: A candidate within its word: the password of an address, a value assigned to
+#: a credential's name, an AWS key id, or 16 letters, digits or signs of base64
+#: at least, one a digit.  Short looks back come first, as they are quick.
+CANDIDATE = "|".join([
+    rf"(?<=:)(?<={LOGIN})[^/\s{QUOTES}]+(?=@)",
+    f"(?<=[{QUOTES}])(?<={GIVEN}[{QUOTES}])[^{QUOTES}]+",
+    rf"(?<=[=:>])(?<={GIVEN})[^{QUOTES},;&{{\[=:>][^{QUOTES},;&]*",
+    "(?<![A-Za-z0-9])A[KS]IA[A-Z2-7]{16}(?![A-Za-z0-9])",
+    rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]{{16}})(?![A-Za-z0-9+/_-]*{OWNER}=)[A-Za-z0-9+/_=-]+",
+])
+#: Texts that may hold one; a name, its sign and the value may be words of their
+#: own.  Signs are rarer than letters, so names are looked for from there.
+SUSPECT = "|".join([
+    rf"[=:](?<={OWNER}[{QUOTES}]?\s{{0,99}}[=:])", f"{LOGIN}", "A[KS]IA[A-Z2-7]{16}",
+    "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16}",
+])
 
 #: Characters beside a candidate that are kept with it, and the pattern that
 #: captures a candidate's surroundings within its word: before, itself, after.
 NEAR = 60
-IN_WORD = (
-    r"(?s)(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]{16})"
-    rf"(?<=(^.{{0,{NEAR}}}|.{{{NEAR}}}))([A-Za-z0-9+/_=-]+)(?=(.{{0,{NEAR}}}))"
-)
+IN_WORD = rf"(?s)(?<=(^.{{0,{NEAR}}}|.{{{NEAR}}}))({CANDIDATE})(?=(.{{0,{NEAR}}}))"
 CHANGES = r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"
 NAMES = r"(?i)token|secret|passw|api.?key|access.?key|private.?key|credential|bearer|auth"
 PATH = r"://|@|^\.{0,2}/|\\|/.*/|\.(?i:html?|js|css|png|jpe?g|pdf|txt|com|org|net)\b"
-QUOTES = "\"'`"
+#: What follows "secret:" in prose, and values that say there is none.
+PLAIN = r"^(?:[A-Za-z]?[a-z]*|None|NULL|[0-9]{1,3})[.!?)]*$"
 FEATURES = ["size", "changes", "digits", "coverage", "in_path", "named", "named_after", "assigned", "quoted"]
 
 
 def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per candidate: ``key, word_no, value`` and its features.
+    """One row per candidate: ``key, word_no, value``, its features, and
+    ``given``: 1 where it stands in a place that only credentials have.
 
     A word such as a line of packed JSON may hold many candidates; each brings
     only its near surroundings along.  The dictionary is what the texts with
     candidates themselves use: runs of three letters or more that are words of
     their own at least five times."""
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))
+    before = lambda w, i: F.right(F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)), F.lit(NEAR))
+
+    def with_name(w: Column, x: Column, i: Column) -> Column:
+        """The word, after the credential's name and sign if these are the words before it."""
+        name = F.regexp_replace(F.regexp_extract(before(w, i), rf"{OWNER}[{QUOTES}]?\s?(?:{SIGN})?[{QUOTES}]?$", 0), r"\s", "")
+        assigned = F.right(F.get(w, i - 1), F.lit(1)).isin("=", ":", ">", *QUOTES) & name.rlike(f"{SIGN}[{QUOTES}]?$")
+        return F.concat(F.when(assigned | F.left(x, F.lit(1)).isin("=", ":"), name).otherwise(""), x)
+
     around = lambda w: F.filter(
         F.transform(
             w,
             lambda x, i: F.struct(
-                i.alias("word_no"), x.alias("word"),
-                F.right(F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)), F.lit(NEAR)).alias("before"),
+                i.alias("word_no"), F.coalesce(with_name(w, x, i), x).alias("word"), before(w, i).alias("before"),
                 F.left(F.get(w, i + 1), F.lit(NEAR)).alias("after"),
             ),
         ),
         lambda s: s["word"].rlike(CANDIDATE),
     )
-    suspects = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(CANDIDATE))
+    suspects = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(SUSPECT))
     found = suspects.select("key", F.explode(let(words, around)).alias("s")).select("key", "s.*")
     part = lambda n, name: F.regexp_extract_all("word", F.lit(IN_WORD), F.lit(n)).alias(name)
     found = found.select("key", "word_no", "before", "after", part(1, "lead"), part(2, "value"), part(3, "trail"))
@@ -73,6 +101,8 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     field = F.regexp_extract("lead", "[^,;&]*$", 0)
     name = F.concat_ws(" ", F.when(field == F.col("lead"), F.col("before")), F.concat(field, "value"))
     path = F.concat(F.regexp_extract("lead", f"[^,;{QUOTES}]*$", 0), "value", F.regexp_extract("trail", f"^[^,;{QUOTES}]*", 0))
+    login = F.col("lead").rlike(f"{LOGIN}$") & F.col("trail").startswith("@")
+    prose = F.col("value").rlike(PLAIN) & F.col("lead").rlike(":$") & ~F.col("lead").rlike("(?i)(?:passw(?:or)?d|passphrase|pwd):$")
     return found.join(covered, "value", "left").select(
         "key", "word_no", "value",
         size.alias("size"),
@@ -84,15 +114,17 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         flag(F.coalesce("after", F.lit("")).rlike(NAMES)).alias("named_after"),
         flag(F.concat_ws(" ", "before", "lead").rlike(rf"[=:][\s{QUOTES}]*$") | F.col("value").rlike("[A-Za-z]=[A-Za-z0-9]")).alias("assigned"),
         flag(F.col("lead").rlike(f"[{QUOTES}]$") & F.col("trail").rlike(f"^[{QUOTES}]")).alias("quoted"),
+        flag(login | F.col("lead").rlike(f"{GIVEN}[{QUOTES}]?$") & ~prose).alias("given"),
     )
 
 
 def certain_findings(found: DataFrame) -> DataFrame:
-    """Candidates that strict rules can label: 1 for mixed characters assigned
-    to a credential's name, 0 for plain numbers, paths and dictionary words
-    that no such name precedes.  All others stay unlabelled."""
+    """Candidates that strict rules can label: 1 for those in a credential's
+    place and mixed characters assigned to a credential's name, 0 for plain
+    numbers, paths and dictionary words that no such name precedes.  All others
+    stay unlabelled."""
     mixed = (F.col("changes") >= 0.15) & (F.col("size") >= 20)
-    real = mixed & (F.col("named") == 1) & (F.col("assigned") == 1)
+    real = (F.col("given") == 1) | mixed & (F.col("named") == 1) & (F.col("assigned") == 1)
     false = (F.col("named") == 0) & ((F.col("digits") == 1) | (F.col("in_path") == 1) | (F.col("coverage") >= 0.5))
     return found.withColumn("secret", F.when(real, 1.0).when(false, 0.0)).where("secret is not null")
 
@@ -122,19 +154,35 @@ def scan(df: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id",
     """Candidates of all texts with their features and ``score``.
 
     ``labelled`` holds reviewed findings with the features of ``candidates``;
-    by default the certain ones among this table's own train the forest.  Null
-    and empty texts have no candidates; repeated rows have theirs each."""
+    by default the certain ones among this table's own train the forest, and
+    what stands in a credential's place is one, however few there are to learn
+    from.  Null and empty texts have no candidates; repeated rows have theirs
+    each."""
     found = stored(candidates(df, key, text), "secret_features")
-    return judge(found, fit(labelled if labelled is not None else certain_findings(found)))
+    if labelled is not None:
+        return judge(found, fit(labelled))
+    return judge(found, fit(certain_findings(found))).withColumn("score", F.when(F.col("given") == 1, 1.0).otherwise(F.col("score")))
 
 
 def redacted(df: DataFrame, mark: str = "[secret]", least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` with every secret in ``text`` replaced by ``mark``; no row goes."""
+    """``df`` with every secret in ``text`` replaced by ``mark``; no row goes.
+
+    Long runs of letters and digits are replaced wherever they stand.  Other
+    secrets may be common words, and go only where a credential stands."""
     owner, values = free_name(df, "secret_key"), free_name(df, "secret_values")
     found = scan(df, key=key, text=text).where(F.col("score") >= least)
     # longest first, so that no secret is cut by a shorter one inside it
     longest_first = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("n"), F.col("value").alias("v")))))
     of_key = found.groupBy(F.col("key").alias(owner)).agg(longest_first.alias(values))
-    clean: Column = F.aggregate(F.col(values), F.col(text), lambda t, s: F.replace(t, s["v"], F.lit(mark)))
+    place = rf"(?:(?<={OWNER}[{QUOTES}]?\s{{0,99}}{SIGN}\s{{0,99}}[{QUOTES}]?)|(?<={LOGIN}))"
+    literal = lambda v: F.concat(F.lit(r"\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    in_place = lambda v: F.concat(F.lit("(?="), literal(v), F.lit(")" + place), literal(v))
+    plain_mark = F.lit(mark.replace("\\", r"\\").replace("$", r"\$"))
+
+    def without(t: Column, s: Column) -> Column:
+        everywhere = s["v"].rlike("^[A-Za-z0-9+/_=-]{16,}$")
+        return F.when(everywhere, F.replace(t, s["v"], F.lit(mark))).otherwise(F.regexp_replace(t, in_place(s["v"]), plain_mark))
+
+    clean: Column = F.aggregate(F.col(values), F.col(text), without)
     joined = df.join(of_key, F.col(key).eqNullSafe(F.col(owner)), "left")
     return joined.withColumn(text, F.when(F.col(values).isNull(), F.col(text)).otherwise(clean)).select(*df.columns)

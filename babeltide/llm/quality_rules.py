@@ -5,7 +5,9 @@ repeated lines and repeated five-word windows.  A fixed limit fits one kind of
 text only, so each adaptive measure is summarised by a mergeable quantile
 sketch (KLL) per language and source, and a document fails where it lies far
 above what its own group is used to: above the median plus ``spread`` times
-the distance between the quartiles.  Groups with few documents use the merged
+the distance between the quartiles.  That distance is taken as twice the one
+from the lower quartile to the median, as junk lies in the upper half and would
+raise its own limit.  Groups with few documents use the merged
 sketches of their language, and rare languages those of the whole table.
 """
 
@@ -135,7 +137,7 @@ def limits(measured: DataFrame, rules: Rules) -> DataFrame:
 
     def limit(sketch: Column, least: float) -> Column:
         at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        return at(0.5) + rules.spread * F.greatest(at(0.75) - at(0.25), F.lit(least))
+        return at(0.5) + rules.spread * F.greatest(2 * (at(0.5) - at(0.25)), F.lit(least))
 
     at_level = lambda level, name: level.select(
         *[c for c in ("lang", "source") if c in level.columns],

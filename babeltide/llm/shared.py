@@ -36,6 +36,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a number for each row, and that column's name."""
+    row = free_name(df, "row_no")
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), name), row
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """True for rows whose id, as text, falls in the fold kept for testing."""
     return F.coalesce(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == fold, F.lit(False))

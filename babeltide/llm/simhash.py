@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from babeltide.llm.components import components
-from babeltide.llm.shared import free_name, stored
+from babeltide.llm.shared import free_name, numbered, stored
 
 BITS = 64
 SEED = 42
@@ -109,9 +109,12 @@ def groups(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int
 
 
 def one_per_group(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``df`` without near-duplicates: of each group the row with
-    the smallest key stays.  Of rows that repeat a key, all stay or all go."""
-    mark = free_name(df, "duplicate_key")
-    found = groups(df, key, text, shingle, max_bits)
-    extra = found.where("not key <=> component").select(F.col("key").alias(mark)).distinct()
-    return df.join(extra, F.col(key).eqNullSafe(F.col(mark)), "left_anti")
+    """The rows of ``df`` without near-duplicates: of each group one row with
+    the smallest key stays, one without a key only if no other has any.  Rows
+    are told apart by number, so null and repeated keys don't matter."""
+    rows, row = numbered(df, "numbered_documents")
+    mark = free_name(rows, "duplicate_row")
+    order = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col(row).alias("row"))
+    found = groups(rows.select(order.alias("order"), F.col(text).alias("text")), "order", "text", shingle, max_bits)
+    extra = found.where("key.row <> component.row").select(F.col("key.row").alias(mark))
+    return rows.join(extra, F.col(row) == F.col(mark), "left_anti").drop(row)

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from babeltide.llm.shared import WORD, free_name, let, stored
+from babeltide.llm.shared import WORD, free_name, let, numbered, stored
 
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
@@ -175,13 +175,12 @@ def judge_documents(df: DataFrame, rules: Rules = Rules(), **columns: str) -> Da
     return judge(stored(measure(df, **columns), "text_counts"), rules)
 
 
-def accepted(df: DataFrame, rules: Rules = Rules(), key: str = "doc_id", **columns: str) -> DataFrame:
+def accepted(df: DataFrame, rules: Rules = Rules(), **columns: str) -> DataFrame:
     """The rows of ``df`` that pass the rules, with the columns of ``df``.
 
-    Rejected keys are few beside the texts; rows are matched by key, and rows
-    that share a key go only if none of them passes."""
-    judged = judge_documents(df, rules, key=key, **columns)
-    verdicts = judged.groupBy("key").agg(F.max("kept").alias("kept"))
-    mark = free_name(df, "rejected_key")
-    rejected = verdicts.where("not kept").select(F.col("key").alias(mark))
-    return df.join(rejected, F.col(key).eqNullSafe(F.col(mark)), "left_anti")
+    Rejected rows are few beside the texts; they are matched by number, so each
+    row has its own verdict."""
+    rows, row = numbered(df, "numbered_documents")
+    mark = free_name(rows, "rejected_row")
+    rejected = judge_documents(rows, rules, key=row, **columns).where("not kept").select(F.col("key").alias(mark))
+    return rows.join(rejected, F.col(row) == F.col(mark), "left_anti").drop(row)

@@ -61,9 +61,9 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     ``given``: 1 where it stands in a place that only credentials have.
 
     A word such as a line of packed JSON may hold many candidates; each brings
-    only its near surroundings along.  The dictionary is what the texts with
-    candidates themselves use: runs of three letters or more that are words of
-    their own at least five times."""
+    only its near surroundings along.  The dictionary is what all texts use:
+    runs of three letters or more that are words of their own at least five
+    times."""
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))
     before = lambda w, i: F.right(F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)), F.lit(NEAR))
 
@@ -90,7 +90,7 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     found = found.select("key", "word_no", "before", "after", F.explode(F.arrays_zip("lead", "value", "trail")).alias("s"))
     found = stored(found.select("key", "word_no", "before", "after", "s.*"), "secret_candidates")
 
-    usual = suspects.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)[a-z]{3,}(?!\S)"), F.lit(0))).alias("run"))
+    usual = df.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\S)[a-z]{3,}(?!\S)"), F.lit(0))).alias("run"))
     dictionary = usual.groupBy("run").count().where("count >= 5").select("run")
     runs = found.select("value").distinct().select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("run"))
     covered = runs.join(dictionary, "run").groupBy("value").agg(F.sum(F.length("run")).alias("covered"))

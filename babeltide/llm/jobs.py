@@ -11,8 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from babeltide.llm import bpe, compression_quality, licences, mixing, quality_rules, secrets, simhash, suffix_tree_lm, toxicity, vector_neighbours
-from babeltide.llm.shared import held_out
+from babeltide.llm import (
+    bpe, compression_quality, fill_in_middle, filter_audit, licences, mixing, quality_rules, secrets, simhash, suffix_tree_lm,
+    token_files, toxicity, vector_neighbours,
+)
+from babeltide.llm.shared import held_out, stored
+from babeltide.session import run_path
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +115,49 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = vector_neighbours.groups(vectors, least=0.93)
     kept = (F.col("key") == F.col("component")).alias("kept")
     return found.select(F.col("key").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept)
+
+
+def fill_in_middle_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, and put
+    back; digests stand for both texts."""
+    arranged = fill_in_middle.arranged(documents(spark, tables_dir), seed=42, rate=50, spm_rate=80)
+    back = fill_in_middle.restored(arranged.withColumn("output_sha256", F.sha2("output", 256)))
+    return back.select(
+        F.col("key").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order:
+
+    A: under 50 words; B: under 65 % distinct words; C: over 5 % capitals;
+    D: markup symbols; E: the text of a document with a smaller id."""
+    share = lambda part, whole, percent: 100 * F.col(part) - percent * F.col(whole)
+    fails = {
+        "A": F.col("n_words") < 50, "B": share("n_distinct", "n_words", 65) < 0,
+        "C": share("n_capitals", "n_chars", 5) > 0, "D": F.col("n_symbols") > 0,
+    }
+    text = F.coalesce("text", F.lit(""))
+    rows = documents(spark, tables_dir).select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"), "text"
+    )
+    judged = filter_audit.measured(rows).select("doc_id", "part", "digest", *[c.alias(f"fails_{f}") for f, c in fails.items()])
+    marked = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    groups = ["part", *[f"fails_{f}" for f in fails], "good", "toxic"]
+    known = stored(judged, "judged").join(marked, "doc_id", "left").fillna(False, ["good", "toxic"])
+    counted = filter_audit.repeats_counted(stored(known, "judged_and_labelled"), "digest", "doc_id", groups)
+    of = lambda mark: F.when(F.col(mark), F.col("n")).otherwise(0)
+    failed = {f: F.col(f"fails_{f}") for f in fails} | {"E": F.col("repeats")}
+    return filter_audit.interactions(counted, failed, "part", {"n": F.col("n"), "good": of("good"), "toxic": of("toxic")})
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids, written to binary files and read back."""
+    folder = run_path(spark, "llm", "token_files")
+    token_files.write(documents(spark, tables_dir), folder, vocabulary("word_bpe_49k.json"), end=1)
+    return token_files.read(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )

@@ -141,6 +141,11 @@ def sentences(c: Column | str, pattern: str = SENTENCE_PATTERN) -> Column:
     return F.coalesce(F.regexp_extract_all(_col(c), F.lit(pattern), 0), empty_string_array())
 
 
+def has_sentences(c: Column | str) -> Column:
+    """True if :func:`sentences` finds any; false for null."""
+    return F.coalesce(_col(c).rlike(f"[^.!?\\n\\r{WHITE_SPACE_CLASS}]"), F.lit(False))
+
+
 def white_space_words(c: Column | str) -> Column:
     """Maximal runs of non-white-space characters."""
     return F.coalesce(

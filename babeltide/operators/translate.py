@@ -1,14 +1,14 @@
-"""Routed sentence translation.
+"""Routed translation of messages.
 
-Translation works on distinct ``(lang, sentence)`` pairs, so a sentence
-repeated in many messages is translated once.  The stand-in models are
-word-for-word lexicons: a sentence is cut into alternating word and
-non-word pieces, word pieces are looked up by their lower-cased form in the
-lexicon of the language's model, and the pieces are joined back in order.
+The stand-in models are word-for-word lexicons.  Looking words up costs less
+than finding sentences that repeat, so messages are translated whole and in
+place (:mod:`babeltide.operators.lexicon`).
 
 A neural model can replace the lexicon: give :func:`translate_messages` a
 ``load(src, tgt)`` that returns a function from texts to translations.  Such a
-model gets no more words at a time than its language's ``max_words``.
+model works on distinct ``(lang, sentence)`` pairs, so a sentence repeated in
+many messages is translated once, and gets no more words at a time than its
+language's ``max_words``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from babeltide.functions.text import WORD_PATTERN, chunk_words, sentences, white_space_words, word_and_gap_pieces
+from babeltide.functions.text import chunk_words, has_sentences, sentences, white_space_words
+from babeltide.operators.lexicon import with_lexicon
 
 TARGET = "eng"
 
@@ -44,53 +45,14 @@ def english_models(mt_models: DataFrame, target: str = TARGET) -> DataFrame:
     return best.select(F.col("src").alias("lang"), "m.model_id", limit.alias("max_words"))
 
 
-def model_lexicon(lexicon: DataFrame, models: DataFrame) -> DataFrame:
-    """Lexicon rows of the given models: ``model_id, key, translation`` with
-    ``key`` the lower-cased word; repeated rows are ignored."""
-    lex = lexicon.join(F.broadcast(models.select("model_id")), "model_id", "left_semi")
-    return lex.groupBy("model_id", F.lower("word").alias("key")).agg(
-        F.any_value("translation").alias("translation")
-    )
-
-
 def translate_pairs(pairs: DataFrame, models: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Translate distinct ``(lang, sentence)`` pairs whose language has a model.
 
     Returns ``lang, sentence, translation`` and the content key ``h, n``
-    (MD5 and length of the sentence); a word without an entry, and every
-    space and punctuation mark, stays as it is.
-
-    A sentence is exploded into its pieces for the lexicon lookup.  The
-    exploded rows carry a content key (language, MD5 and length of the
-    sentence) instead of the sentence, and only piece 0 carries the text
-    itself, so a long sentence costs memory in proportion to its length,
-    not to its length times its number of pieces."""
-    routed = pairs.join(F.broadcast(models.select("lang", "model_id")), "lang")
-    pieces = F.transform(
-        word_and_gap_pieces("sentence"),
-        lambda p, i: F.struct(
-            i.alias("pos"), p.alias("piece"), F.when(i == 0, F.col("sentence")).alias("text")
-        ),
-    )
-    exploded = routed.select(
-        "lang", "model_id",
-        F.md5("sentence").alias("h"), F.length("sentence").alias("n"),
-        F.explode(pieces).alias("x"),
-    ).select("lang", "model_id", "h", "n", "x.*")
-    is_word = F.col("piece").rlike("^" + WORD_PATTERN)
-    keyed = exploded.withColumn("key", F.when(is_word, F.lower("piece")))
-    looked_up = keyed.join(model_lexicon(lexicon, models), ["model_id", "key"], "left")
-    out_piece = F.coalesce(F.col("translation"), F.col("piece"))
-    rebuilt = looked_up.groupBy("lang", "h", "n").agg(
-        F.array_sort(F.collect_list(F.struct("pos", out_piece.alias("p"), "text"))).alias("ps")
-    )
-    return rebuilt.select(
-        "lang",
-        F.col("ps")[0]["text"].alias("sentence"),
-        F.array_join(F.transform("ps", lambda x: x["p"]), "").alias("translation"),
-        "h",
-        "n",
-    )
+    (MD5 and length of the sentence)."""
+    usable = pairs.select("lang", "sentence").join(F.broadcast(models.select("lang")), "lang", "left_semi")
+    done = with_lexicon(usable, F.col("sentence"), models, lexicon, "translation")
+    return done.select("*", F.md5("sentence").alias("h"), F.length("sentence").alias("n"))
 
 
 def sentence_rows(messages: DataFrame, key: str, text_col: str, lang_col: str = "lang") -> DataFrame:
@@ -109,7 +71,7 @@ def with_status(
     has_model = models.select(F.col("lang").alias("__ml"), F.lit(True).alias("__has"))
     joined = messages.join(F.broadcast(has_model), F.col(lang_col) == F.col("__ml"), "left")
     status = (
-        F.when(F.size(sentences(text_col)) == 0, EMPTY)
+        F.when(~has_sentences(text_col), EMPTY)
         .when(F.col(lang_col) == target, SAME_LANGUAGE)
         .when(F.col("__has").isNull(), NO_MODEL)
         .otherwise(TRANSLATED)
@@ -136,40 +98,36 @@ def translate_messages(
     'empty' and 'no_model', the text unchanged for 'same_language', else the
     translated sentences joined by one space in order.  Every input row comes
     back once."""
-    translate = lambda pairs: translate_with(pairs, models, load) if load else translate_pairs(pairs, models, lexicon)
-    return translate_messages_by(messages, key, text_col, models, translate, lang_col)
-
-
-def translate_messages_by(
-    messages: DataFrame,
-    key: str,
-    text_col: str,
-    models: DataFrame,
-    translate: Callable[[DataFrame], DataFrame],
-    lang_col: str = "lang",
-    target: str = TARGET,
-) -> DataFrame:
-    """:func:`translate_messages` into any ``target``.  ``translate`` turns
-    distinct ``(lang, sentence)`` pairs of the languages in ``models`` into
-    ``lang, translation`` and the content key ``h, n`` of each sentence."""
-    sents = sentence_rows(messages, key, text_col, lang_col)
-    need = sents.join(F.broadcast(models.select("lang")), "lang", "left_semi").where(
-        F.col("lang") != target
-    )
-    pairs = need.select("lang", "sentence").distinct()
+    if load is None:
+        return translate_in_place(messages, text_col, models, lambda df: with_lexicon(df, F.col(SAID), models, lexicon, MADE, lang_col), lang_col)
     # Sentences find their translations by content key, so the join shuffles
     # a few bytes per sentence instead of its text.
+    need = sentence_rows(messages, key, text_col, lang_col).join(F.broadcast(models.select("lang")), "lang", "left_semi")
+    need = need.where(F.col("lang") != TARGET)
     keyed = need.select(key, "lang", "sent_no", F.md5("sentence").alias("h"), F.length("sentence").alias("n"))
-    per_msg = (
-        keyed.join(translate(pairs).select("lang", "h", "n", "translation"), ["lang", "h", "n"])
-        .groupBy(key)
-        .agg(F.array_sort(F.collect_list(F.struct("sent_no", "translation"))).alias("ts"))
-        .select(key, F.array_join(F.transform("ts", lambda x: x["translation"]), " ").alias("__tr"))
-    )
+    done = translate_with(need.select("lang", "sentence").distinct(), models, load).select("lang", "h", "n", "translation")
+    per_msg = keyed.join(done, ["lang", "h", "n"]).groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("sent_no", "translation"))).alias("ts")
+    ).select(key, F.array_join(F.transform("ts", lambda x: x["translation"]), " ").alias(MADE))
+    return translate_in_place(messages, text_col, models, lambda df: df.join(per_msg, key, "left"), lang_col)
+
+
+#: Working columns: the sentences of a message to translate, and their translation.
+SAID, MADE = "__bt_said", "__bt_made"
+
+
+def translate_in_place(
+    messages: DataFrame, text_col: str, models: DataFrame, translate: Callable[[DataFrame], DataFrame], lang_col: str = "lang", target: str = TARGET
+) -> DataFrame:
+    """``messages`` with ``status`` and ``translation`` as in
+    :func:`translate_messages`, into any ``target``.  ``translate`` adds ``MADE``
+    to rows with ``SAID``, which is null where nothing is to be translated."""
     status = F.col("status")
-    translation = F.when(status == SAME_LANGUAGE, F.col(text_col)).when(status == TRANSLATED, F.col("__tr"))
-    joined = with_status(messages, text_col, models, lang_col, target).join(per_msg, key, "left")
-    return joined.select(*messages.columns, "status", translation.alias("translation"))
+    judged = with_status(messages, text_col, models, lang_col, target)
+    said = F.when(status == TRANSLATED, F.array_join(sentences(text_col), " "))
+    done = translate(judged.withColumn(SAID, said))
+    translation = F.when(status == SAME_LANGUAGE, F.col(text_col)).when(status == TRANSLATED, F.col(MADE))
+    return done.select(*messages.columns, "status", translation.alias("translation"))
 
 
 # -- chains of models --------------------------------------------------------
@@ -198,20 +156,17 @@ def routes_to(mt_models: DataFrame, target: str) -> dict[str, list[tuple[str, in
     return routes
 
 
-def translate_chain(pairs: DataFrame, steps: list[DataFrame], lexicon: DataFrame) -> DataFrame:
-    """Translate distinct ``(lang, sentence)`` pairs by several models, one
+def translate_chain(
+    df: DataFrame, text: str, steps: list[DataFrame], lexicon: DataFrame, out: str = "translation", lang_col: str = "lang"
+) -> DataFrame:
+    """``df`` with a column ``out``: ``text`` translated by several models, one
     after another.  ``steps[i]`` holds ``lang, model_id`` for the languages that
-    take that many steps; each step works on what the one before it wrote.
-    Returns ``lang, h, n, translation`` with the content key of the sentence."""
-    key = lambda c: (F.md5(c).alias("text_h"), F.length(c).alias("text_n"))
-    now = pairs.select("lang", F.md5("sentence").alias("h"), F.length("sentence").alias("n"), F.col("sentence").alias("text"))
+    take that many steps; each step works on what the one before it wrote."""
+    columns, now = df.columns, df.withColumn(out, F.col(text))
     for models in steps:
-        done = translate_pairs(now.select("lang", F.col("text").alias("sentence")).distinct(), models, lexicon)
-        done = done.select("lang", F.col("h").alias("text_h"), F.col("n").alias("text_n"), "translation")
-        now = now.select("*", *key("text")).join(done, ["lang", "text_h", "text_n"], "left").select(
-            "lang", "h", "n", F.coalesce("translation", "text").alias("text")
-        )
-    return now.withColumnRenamed("text", "translation")
+        done = with_lexicon(now, F.col(out), models, lexicon, "__bt_next", lang_col)
+        now = done.select(*columns, F.coalesce("__bt_next", out).alias(out))
+    return now
 
 
 # -- user-supplied models ----------------------------------------------------

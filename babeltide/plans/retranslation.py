@@ -29,8 +29,8 @@ def translate_via_pivot(spark: SparkSession, base: str, target: str = "spa") ->
         for i in range(max(map(len, routes.values()), default=0))
     ]
     lexicon = common.table(spark, base, "lexicon")
-    out = tr.translate_messages_by(
-        tagged_once(spark, base), "sub_id", "body", chains, lambda pairs: tr.translate_chain(pairs, steps, lexicon), target=target
+    out = tr.translate_in_place(
+        tagged_once(spark, base), "body", chains, lambda df: tr.translate_chain(df, tr.SAID, steps, lexicon, tr.MADE), target=target
     )
     route = F.when(F.col("status") == tr.TRANSLATED, F.col("route")).alias("route")
     return out.join(F.broadcast(chains), "lang", "left").select("sub_id", "lang", "status", route, "translation")

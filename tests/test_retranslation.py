@@ -23,7 +23,7 @@ def test_each_step_translates_what_the_one_before_wrote(spark):
     lexicon = spark.createDataFrame([(1, "gato", "cat"), (2, "cat", "chat"), (2, "gato", "wrong")], "model_id long, word string, translation string")
     pairs = spark.createDataFrame([("spa", "El Gato."), ("eng", "Cat!")], "lang string, sentence string")
     steps = [spark.createDataFrame(m, "lang string, model_id long") for m in ([("spa", 1), ("eng", 2)], [("spa", 2)])]
-    found = {r["lang"]: r["translation"] for r in tr.translate_chain(pairs, steps, lexicon).collect()}
+    found = {r["lang"]: r["translation"] for r in tr.translate_chain(pairs, "sentence", steps, lexicon).collect()}
     assert found == {"spa": "El chat.", "eng": "chat!"}
 
 

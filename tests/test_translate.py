@@ -4,9 +4,11 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from babeltide.operators import translate as tr
-from babeltide.plans import translation
+from babeltide.operators.lexicon import with_lexicon
+from babeltide.plans import common, translation
 from babeltide.plans.translation import wave_plan_of
 
 
@@ -42,6 +44,21 @@ def test_routed_statuses(spark):
     }
 
 
+def test_large_lexicons_are_dealt_out_with_the_texts(spark, sf0001):
+    """The same translations whether lexicons travel or are dealt out."""
+    tagged = common.tagged_latest(spark, sf0001, 1).withColumn("text", F.when(F.col("sub_id") % 9 > 0, F.col("body")))
+    models = tr.english_models(common.table(spark, sf0001, "mt_models"))
+    by = lambda carried: sorted(map(str, with_lexicon(
+        tagged, F.col("text"), models, common.table(spark, sf0001, "lexicon"), "out", carried=carried).collect()))
+    assert by(0) == by(1 << 30)
+
+
+def test_no_row_per_word(spark, sf0001):
+    messages = common.table(spark, sf0001, "submissions").withColumn("lang", F.lit("spa"))
+    plan = tr.translate_messages(messages, "sub_id", "body", _models(spark), _lexicon(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate " not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_case_and_punctuation(spark):
     pairs = spark.createDataFrame([("spa", "El gato.")], "lang string, sentence string")
     out = tr.translate_pairs(pairs, _models(spark), _lexicon(spark)).first()

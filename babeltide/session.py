@@ -31,7 +31,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # Version of the folder layout below the shared root; output written in an
 # older layout is never read by this one.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:

@@ -9,31 +9,27 @@ come before, with or after their texts, or in several files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from babeltide.operators import corpus as corpus_ops
 from babeltide.session import dataset_key, job_path
-from babeltide.sources.tables import LINE_LABELS_SCHEMA, LINE_TEXTS_SCHEMA
-from babeltide.streaming.sources import changelog_writer, file_stream, read_changelog, run_to_end, table_stream
+from babeltide.sources.tables import LINE_LABELS_SCHEMA, LINE_TEXTS_SCHEMA, table_path
+from babeltide.streaming.sources import append_batch, process_arrivals, read_changelog
 
 
-def landed(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def landed(spark: SparkSession, location: str, schema: StructType, root: str) -> DataFrame:
     """All lines that have landed so far, each once."""
-    columns = stream.columns
-    run_to_end(stream.writeStream.foreachBatch(changelog_writer(root + "/lines")).option("checkpointLocation", root + "/checkpoint"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema)
-    return read_changelog(spark, root + "/lines", schema).select(*columns).dropDuplicates(["shard", "line_no"])
+    process_arrivals(spark, location, schema, root, lambda rows, batch_id: append_batch(root + "/lines", rows, batch_id))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    return read_changelog(spark, root + "/lines", columns).select(*schema.names).dropDuplicates(["shard", "line_no"])
 
 
 def stream_corpus_ingest(
     spark: SparkSession, base: str, source: str | None = None, label_source: str | None = None
 ) -> DataFrame:
-    """Labelled corpus built from text and label lines as they land: in the
-    table folder, or in landing folders taken one file per micro-batch."""
+    """Labelled corpus built from text and label lines as they land, in the
+    table folder or in landing folders."""
     root = job_path(spark, "streams", "corpus-lines", dataset_key(f"{source or base} {label_source or base}"))
-
-    def arrivals(folder: str | None, name: str, schema) -> DataFrame:
-        return file_stream(spark, folder, schema, 1) if folder else table_stream(spark, base, name, schema)
-
-    texts = landed(spark, arrivals(source, "line_texts", LINE_TEXTS_SCHEMA), root + "/texts")
-    labels = landed(spark, arrivals(label_source, "line_labels", LINE_LABELS_SCHEMA), root + "/labels")
+    texts = landed(spark, source or table_path(base, "line_texts"), LINE_TEXTS_SCHEMA, root + "/texts")
+    labels = landed(spark, label_source or table_path(base, "line_labels"), LINE_LABELS_SCHEMA, root + "/labels")
     return corpus_ops.pair_lines(texts, labels).select(*corpus_ops.CORPUS_COLUMNS)

@@ -1,9 +1,8 @@
 """Streaming jobs over submissions.
 
-Each job reads the landing folder as a file stream, keeps its progress in a
-checkpoint under the shared job folder (a restart neither loses nor repeats
-input), processes what is available and returns the result table read back
-from its sink.
+Each job takes the files that arrived since its last run, keeps its progress in
+a checkpoint under the shared job folder (a restart neither loses nor repeats
+input) and returns the result table read back from its sink.
 """
 
 from __future__ import annotations
@@ -14,99 +13,85 @@ from pyspark.sql import functions as F
 
 from babeltide.operators import detector as det
 from babeltide.operators import translate as tr
+from babeltide.operators.submissions import utc_day, utc_hour
 from babeltide.operators.upsert import apply_batches, read_current
 from babeltide.plans import common
 from babeltide.session import dataset_key, job_path
-from babeltide.sources.tables import SUBMISSIONS_SCHEMA
-from babeltide.streaming.sources import (
-    changelog_writer,
-    file_stream,
-    read_changelog,
-    run_to_end,
-    table_stream,
-)
+from babeltide.sources.tables import SUBMISSIONS_SCHEMA, table_path
+from babeltide.streaming.sources import append_batch, append_once, process_arrivals, read_changelog
 
 
 def _root(spark: SparkSession, name: str, base: str, source: str | None) -> str:
     return job_path(spark, "streams", name, dataset_key(source or base))
 
 
-def _arrivals(spark: SparkSession, base: str, source: str | None) -> DataFrame:
-    """The table folder's submissions, or a landing folder of submission files
-    taken one file per micro-batch."""
-    if source is None:
-        return table_stream(spark, base, "submissions", SUBMISSIONS_SCHEMA)
-    return file_stream(spark, source, SUBMISSIONS_SCHEMA, max_files_per_trigger=1)
+def _process(spark: SparkSession, base: str, source: str | None, root: str, handle) -> None:
+    """Hand newly arrived submissions to ``handle``: those of the table folder,
+    or of a landing folder of submission files."""
+    process_arrivals(spark, source or table_path(base, "submissions"), SUBMISSIONS_SCHEMA, root, handle)
 
 
-def tag_revisions(stream: DataFrame, model: PipelineModel, changelog: str, checkpoint: str) -> None:
-    """Append every arriving revision, tagged, to a changelog.
+TAGS = "sub_id bigint, rev int, account_id bigint, received_at timestamp, lang string, day date"
 
-    A redelivery may land any time after the first copy, so copies are dropped
-    within a micro-batch here and across them when the changelog is read; no
-    watermark decides that a row is too late to count."""
 
-    def tagged(batch: DataFrame) -> DataFrame:
-        revisions = batch.dropDuplicates(["sub_id", "rev"])
-        return det.tag(revisions, model, "body", "lang").drop("body")
+def stream_tag_submissions(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+    """Tag arriving submissions with stored detector 1, one row per revision.
 
-    rows = stream.select("sub_id", "rev", "account_id", "received_at", "body")
-    run_to_end(rows.writeStream.foreachBatch(changelog_writer(changelog, tagged)).option("checkpointLocation", checkpoint))
+    A redelivery may land any time after the first copy.  It has the same
+    arrival time, so only tags of the same days are searched for it."""
+    root = _root(spark, "tag", base, source)
+    model = common.stored_detector(spark, base, 1)
+    tag = lambda fresh: det.tag(fresh, model, "body", "lang").drop("body")
 
+    def append(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.select("sub_id", "rev", "account_id", "received_at", "body", utc_day("received_at").alias("day"))
+        append_once(root + "/tags", TAGS, rows, batch_id, ["sub_id", "rev"], "day", tag)
 
-def stream_tag_submissions(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
-    """Tag arriving submissions with stored detector 1, one row per revision."""
-    root = _root(spark, "tag", base, source)
-    stream = _arrivals(spark, base, source)
-    tag_revisions(stream, common.stored_detector(spark, base, 1), root + "/tags", root + "/tags-checkpoint")
-    schema = "sub_id bigint, rev int, account_id bigint, received_at timestamp, lang string"
-    log = read_changelog(spark, root + "/tags", schema)
-    return log.select("sub_id", "rev", "account_id", "received_at", "lang").dropDuplicates(["sub_id", "rev"])
+    _process(spark, base, source, root, append)
+    return read_changelog(spark, root + "/tags", TAGS).select("sub_id", "rev", "account_id", "received_at", "lang")
+
+
+MESSAGES = "sub_id bigint, window_start timestamp, lang string, day date"
+COUNTS = "window_start timestamp, lang string, n bigint"
 
 
-def first_revision_hours(
-    stream: DataFrame, model: PipelineModel, changelog: str, checkpoint: str, late_after_hours: int = 24
-) -> None:
-    """Append creation hour and language of every arriving first revision.
+def count_new_messages(rows: DataFrame, batch_id: int, root: str, model: PipelineModel, late_after_hours: int = 24) -> None:
+    """Count the first revisions in ``rows`` that were not counted before.
 
     A row that arrives more than ``late_after_hours`` after its creation, or
     without ``created_at``, is dropped by rule.  The rule looks at one row at a
-    time: a client whose clock runs ahead can't make other rows late."""
-    first = stream.where(
-        (F.col("rev") == 1) & (F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
-    ).select("sub_id", F.window("created_at", "1 hour")["start"].alias("window_start"), "body")
+    time: a client whose clock runs ahead can't make other rows late.
 
-    def tagged(batch: DataFrame) -> DataFrame:
-        return det.tag(batch.dropDuplicates(["sub_id"]), model, "body", "lang").drop("body")
-
-    run_to_end(first.writeStream.foreachBatch(changelog_writer(changelog, tagged)).option("checkpointLocation", checkpoint))
+    Each batch appends its own counts per hour, which readers add up.  The ids
+    of counted messages are kept by day of creation, to know copies; once an
+    hour is finished, no row of its day arrives and these ids aren't read again."""
+    in_time = F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {late_after_hours} HOURS")
+    hour = utc_hour("created_at").alias("window_start")
+    first = rows.where((F.col("rev") == 1) & in_time).select("sub_id", hour, "body", utc_day("created_at").alias("day"))
+    tag = lambda fresh: det.tag(fresh, model, "body", "lang").drop("body")
+    append_once(root + "/messages", MESSAGES, first, batch_id, ["sub_id"], "day", tag)
+    own = read_changelog(rows.sparkSession, root + "/messages", MESSAGES).where(F.col("batch_id") == batch_id)
+    append_batch(root + "/counts", own.groupBy("window_start", "lang").agg(F.count("*").alias("n")), batch_id)
 
 
 def stream_language_counts_hourly(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
     """New messages per creation hour and detected language, late rows dropped."""
     root = _root(spark, "hourly", base, source)
-    first_revision_hours(_arrivals(spark, base, source), common.stored_detector(spark, base, 1),
-                         root + "/messages", root + "/messages-checkpoint")
-    log = read_changelog(spark, root + "/messages", "sub_id bigint, window_start timestamp, lang string")
-    return log.dropDuplicates(["sub_id"]).groupBy("window_start", "lang").agg(F.count("*").alias("n_messages"))
+    model = common.stored_detector(spark, base, 1)
+    _process(spark, base, source, root, lambda rows, batch_id: count_new_messages(rows, batch_id, root, model))
+    counts = read_changelog(spark, root + "/counts", COUNTS)
+    return counts.groupBy("window_start", "lang").agg(F.sum("n").alias("n_messages"))
 
 
-def first_language_changelog(stream: DataFrame, model: PipelineModel, changelog: str, checkpoint: str) -> None:
-    """Per micro-batch, the earliest arrival of every (account, lang, sub_id).
+def first_arrivals(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """The earliest arrival of every (account, lang, sub_id).
 
-    The changelog keeps one small row per message and language, so the
-    account summary can be rebuilt exactly at any time; no per-account set of
-    messages is held in memory, which keeps the hot account cheap."""
-    tagged = det.tag(stream.select("sub_id", "account_id", "received_at", "body"), model, "body", "lang")
+    With one small row per message and language the account summary can be
+    rebuilt exactly at any time; no per-account set of messages is held in
+    memory, which keeps the hot account cheap."""
+    tagged = det.tag(rows.select("sub_id", "account_id", "received_at", "body"), model, "body", "lang")
     known = tagged.where(F.col("lang") != "UNKNOWN")
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("account_id", "lang", "sub_id").agg(F.min("received_at").alias("received_at"))
-
-    run_to_end(
-        known.writeStream.foreachBatch(changelog_writer(changelog, reduce))
-        .option("checkpointLocation", checkpoint)
-    )
+    return known.groupBy("account_id", "lang", "sub_id").agg(F.min("received_at").alias("received_at"))
 
 
 def first_language_summary(changelog: DataFrame) -> DataFrame:
@@ -124,9 +109,9 @@ def first_language_summary(changelog: DataFrame) -> DataFrame:
 def stream_first_language_per_account(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
     """First time each account writes in each detected language."""
     root = _root(spark, "first-language", base, source)
-    first_language_changelog(_arrivals(spark, base, source),
-                             common.stored_detector(spark, base, 1),
-                             root + "/changelog", root + "/checkpoint")
+    model = common.stored_detector(spark, base, 1)
+    append = lambda rows, batch_id: append_batch(root + "/changelog", first_arrivals(rows, model), batch_id)
+    _process(spark, base, source, root, append)
     schema = "account_id bigint, lang string, sub_id bigint, received_at timestamp"
     return first_language_summary(read_changelog(spark, root + "/changelog", schema))
 
@@ -149,11 +134,10 @@ def stream_translate_upsert(spark: SparkSession, base: str, source: str | None =
         return out.select("sub_id", "rev", "lang", "status", "translation")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch", F.lit(f"micro-batch-{batch_id}"))
+        rows = batch.select("sub_id", "rev", "body").withColumn("batch", F.lit(f"micro-batch-{batch_id}"))
         apply_batches(spark, root + "/table", rows, "batch", prepare, "sub_id", "rev")
 
-    stream = _arrivals(spark, base, source).select("sub_id", "rev", "body")
-    run_to_end(stream.writeStream.foreachBatch(merge).option("checkpointLocation", root + "/checkpoint"))
+    _process(spark, base, source, root, merge)
     table = read_current(spark, root + "/table")
     if table is None:
         return spark.createDataFrame(

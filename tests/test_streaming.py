@@ -12,7 +12,9 @@ from babeltide.operators import detector as det
 from babeltide.operators.submissions import utc_hour
 from babeltide.plans import common
 from babeltide.plans.detection import detect_fixed
+from babeltide.sources.tables import SUBMISSIONS_SCHEMA
 from babeltide.streaming import jobs
+from babeltide.streaming.sources import process_arrivals, read_changelog
 
 
 @pytest.fixture(scope="module")
@@ -108,11 +110,54 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
 def test_stream_without_its_table_raises(spark, tmp_path):
     from pyspark.errors import AnalysisException
 
-    from babeltide.sources.tables import SUBMISSIONS_SCHEMA
-    from babeltide.streaming.sources import table_stream
-
     with pytest.raises(AnalysisException):
-        table_stream(spark, str(tmp_path), "submissions", SUBMISSIONS_SCHEMA)
+        process_arrivals(spark, str(tmp_path / "submissions.parquet"), SUBMISSIONS_SCHEMA, str(tmp_path / "root"), None)
+
+
+def test_a_replaced_file_is_read_again_and_each_row_counts_once(spark, sf0001, tmp_path):
+    """A table in a single file is replaced by a fuller one, twice."""
+    base = str(tmp_path / "tables")
+    folder_copy(spark, sf0001, base, ["lang_catalog", "detectors", "detector_weights"], 1)
+    subs = common.table(spark, sf0001, "submissions")
+    for part in ("sub_id % 3 = 0", "sub_id % 3 < 2", "true"):
+        made = str(tmp_path / f"{abs(hash(part))}")
+        subs.where(part).coalesce(1).write.parquet(made)
+        file = next(f for f in os.listdir(made) if f.endswith(".parquet"))
+        os.replace(os.path.join(made, file), os.path.join(base, "submissions.parquet"))
+        spark.catalog.clearCache()
+        tags = jobs.stream_tag_submissions(spark, base)
+        hourly = jobs.stream_language_counts_hourly(spark, base)
+        first = jobs.stream_first_language_per_account(spark, base)
+        n = subs.where(part).select("sub_id", "rev").distinct().count()
+        assert tags.count() == tags.select("sub_id", "rev").distinct().count() == n
+    assert sorted(hourly.collect()) == sorted(jobs.stream_language_counts_hourly(spark, sf0001).collect())
+    assert sorted(first.collect()) == sorted(jobs.stream_first_language_per_account(spark, sf0001).collect())
+
+
+def test_finished_hours_are_not_read_again(spark, sf0001, tmp_path):
+    """Counts of a batch are right although the ids of earlier days are out of reach."""
+    model, root = common.stored_detector(spark, sf0001, 1), str(tmp_path / "hourly")
+    subs = common.table(spark, sf0001, "submissions").where("created_at is not null")
+    early, late = subs.where("created_at < '2026-04-01'"), subs.where("created_at >= '2026-04-02'")
+    jobs.count_new_messages(early, 0, root, model)
+    folder = os.path.join(root, "messages", "batch_id=0")
+    for path, _, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".parquet"):
+                with open(os.path.join(path, name), "wb") as file:
+                    file.write(b"made unreadable on purpose")
+    jobs.count_new_messages(late, 1, root, model)
+    counts = read_changelog(spark, root + "/counts", jobs.COUNTS).where("batch_id = 1").agg(F.sum("n")).first()[0]
+    assert counts == late.where("rev = 1 and received_at <= created_at + interval 24 hours").select("sub_id").distinct().count()
+
+
+def test_a_copy_in_a_later_batch_is_not_appended(spark, sf0001, tmp_path):
+    landing = tmp_path / "in"
+    subs = common.table(spark, sf0001, "submissions").limit(40).cache()
+    for n in (1, 2):
+        subs.coalesce(1).write.mode("append").parquet(str(landing))
+        tags = jobs.stream_tag_submissions(spark, sf0001, source=str(landing))
+        assert tags.count() == subs.select("sub_id", "rev").distinct().count()
 
 
 def test_order_of_arrival_and_fast_clocks_lose_nothing(spark, sf0001, landing, tmp_path):

@@ -138,3 +138,15 @@ def test_waves_resume_and_equal_routed(spark, sf0001, tmp_path):
     routed = translation.translate_routed(spark, sf0001, out=str(tmp_path / "routed"))
     assert sorted(waved.collect()) == sorted(routed.collect())
     assert waved.select("sub_id").distinct().count() == waved.count()
+
+
+def test_a_wave_reads_only_its_own_languages(spark, sf0001, tmp_path):
+    root = str(tmp_path / "waves")
+    translation.translate_waves(spark, sf0001, wave_size=2, root=root, stop_after=0)
+    [path] = [r["path"] for r in spark.read.parquet(root + "/_done").where("name = 'tagged'").collect()]
+    tagged = translation.read_by_language(spark, path)
+    langs = [r["lang"] for r in tagged.select("lang").distinct().collect()]
+    files = tagged.where(F.col("lang").isin(langs[:2])).select(F.input_file_name().alias("f")).distinct().collect()
+    assert {r["f"].split("lang=")[1].split("/")[0] for r in files} == set(langs[:2])
+    plan = translation.routed(spark, sf0001, tagged, langs[:2])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [lang") == 2  # to count languages and to translate

@@ -113,19 +113,6 @@ def words(c: Column | str, lower: bool = True) -> Column:
     return F.transform(found, lambda w: F.lower(w)) if lower else found
 
 
-def words_with_contractions(c: Column | str) -> Column:
-    """The words of ``words``, each with the contraction it is a piece of:
-    ``word`` and ``whole``, which are equal for a word without apostrophes."""
-    joined = F.coalesce(
-        F.regexp_extract_all(_col(c), F.lit(f"{WORD_PATTERN}(?:['\u2019]{WORD_PATTERN})*"), 0), empty_string_array()
-    )
-    pieces = lambda w: F.transform(
-        F.split(w, "['\u2019]"),
-        lambda p: F.struct(F.lower(p).alias("word"), F.regexp_replace(F.lower(w), "\u2019", "'").alias("whole")),
-    )
-    return F.flatten(F.transform(joined, pieces))
-
-
 def word_and_gap_pieces(c: Column | str) -> Column:
     """The text cut into alternating word and non-word pieces; joining them
     gives the text back."""
@@ -135,6 +122,28 @@ def word_and_gap_pieces(c: Column | str) -> Column:
     )
 
 
+def words_with_neighbours(pieces: Column) -> Column:
+    """The words among ``pieces`` (see :func:`word_and_gap_pieces`), in lower case,
+    with the forms in which they may stand on a word list: ``word`` itself,
+    ``joined_before`` and ``joined_after`` with the word beside it if only an
+    apostrophe lies between, and ``ending`` with the punctuation mark after it if
+    no further word touches that."""
+
+    def forms(p: Column, i: Column) -> Column:
+        apostrophe = lambda gap: F.get(pieces, gap).isin("'", "\u2019")
+        low = lambda n: F.lower(F.get(pieces, n))
+        gap_after = F.get(pieces, i + 1)
+        return F.struct(
+            F.lower(p).alias("word"),
+            F.when(apostrophe(i - 1), F.concat(low(i - 2), F.lit("'"), F.lower(p))).alias("joined_before"),
+            F.when(apostrophe(i + 1), F.concat(F.lower(p), F.lit("'"), low(i + 2))).alias("joined_after"),
+            F.when((F.length(gap_after) > 1) | F.get(pieces, i + 2).isNull(), F.concat(F.lower(p), F.left(gap_after, F.lit(1)))).alias("ending"),
+            p.rlike(f"^{WORD_PATTERN}").alias("is_word"),
+        )
+
+    return F.filter(F.transform(pieces, forms), lambda f: f["is_word"])
+
+
 def sentences(c: Column | str, pattern: str = SENTENCE_PATTERN) -> Column:
     """Sentences of a text in order, terminators attached; text between
     sentences is dropped.  Null gives an empty array."""

@@ -46,7 +46,7 @@ def test_stop_words_equal_python(spark, sf0001):
     for sub_id, body in bodies.items():
         for pos, w in enumerate(x.lower() for x in word.findall(body or "")):
             if w not in lists.get(tags[sub_id], set()):
-                expected.add((sub_id, tags[sub_id], pos, w))
+                expected.add((sub_id, pos, w))
     got = {tuple(r) for r in text.stop_words(spark, sf0001).collect()}
     assert got == expected
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from babeltide.functions.text import words, words_with_contractions
 from babeltide.operators.upsert import apply_batches
 from babeltide.plans import common, text
 from babeltide.plans.translation import translate_waves
@@ -41,11 +40,15 @@ def test_waves_without_anything_to_translate(spark, sf0001, tmp_path):
     assert {r["status"] for r in out.collect()} == {"empty"}
 
 
-def test_contractions_are_stop_words_as_a_whole(spark):
-    df = spark.createDataFrame([("I'll go, isn’t it l'eau o'",)], "body string")
-    found = df.select(words("body").alias("w"), words_with_contractions("body").alias("c")).first()
-    assert [c["word"] for c in found["c"]] == found["w"]
-    assert [c["whole"] for c in found["c"]][:5] == ["i'll", "i'll", "go", "isn't", "isn't"]
-    stop = {r["word"] for r in text.stop_word_table(spark).where("lang = 'eng'").collect()}
-    kept = [(i, c["word"]) for i, c in enumerate(found["c"]) if c["word"] not in stop and c["whole"] not in stop]
-    assert (2, "go") in kept and not {"ll", "isn", "t"} & {w for _, w in kept}
+def test_entries_with_punctuation_are_removed_as_a_whole(spark):
+    """Made-up bodies with contractions, also in chains, and an abbreviation."""
+    bodies = [(1, "eng", "I'll go, isn’t it l'eau o'"), (2, "eng", "I'll've X'i'll y"), (3, "xyz", "Ill. xx ill.y, ill"), (4, "zzz", "I'll")]
+    tagged = spark.createDataFrame(bodies, "sub_id long, lang string, body string")
+    stop = text.stop_word_table(spark).union(spark.createDataFrame([("xyz", "ill.")], "lang string, word string"))
+    kept = {}
+    for r in text.without_stop_words(tagged, stop).orderBy("sub_id", "pos").collect():
+        kept.setdefault(r["sub_id"], []).append((r["pos"], r["word"]))
+    assert kept == {
+        1: [(2, "go"), (6, "l"), (7, "eau"), (8, "o")], 2: [(2, "ve"), (3, "x"), (6, "y")],
+        3: [(1, "xx"), (2, "ill"), (3, "y"), (4, "ill")], 4: [(0, "i"), (1, "ll")],
+    }

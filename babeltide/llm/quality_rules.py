@@ -4,11 +4,13 @@ Every document is measured once, in the JVM: words, characters, symbols,
 repeated lines and repeated five-word windows.  A fixed limit fits one kind of
 text only, so each adaptive measure is summarised by a mergeable quantile
 sketch (KLL) per language and source, and a document fails where it lies far
-above what its own group is used to: above the median plus ``spread`` times
-the distance between the quartiles.  That distance is taken as twice the one
-from the lower quartile to the median, as junk lies in the upper half and would
-raise its own limit.  Groups with few documents use the merged
-sketches of their language, and rare languages those of the whole table.
+above what the clean part of its group is used to: above the median plus
+``spread`` times the distance between the quartiles.  Junk lies above clean
+text in every measure and would raise its own limit.  So the clean part ends at
+the first wide gap between quantiles, and the distance is taken as twice the one
+from the lower quartile to the median.  The sketches of groups are merged for
+their language and the whole table, whose limits count the more, the fewer
+documents a group has.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from babeltide.llm.shared import WORD, free_name, let, numbered, stored
 
 WINDOW = 5
+#: Parts into which the quantiles of a sketch cut a group.
+STEPS = 40
 SYMBOLS = r"[#*$%&|<>]"
 
 #: Adaptive measures: how each follows from the counts, and the least distance
@@ -38,12 +42,13 @@ MEASURES = {
 class Rules:
     """``min_words`` and ``max_repeated`` (per cent of words in repeated
     windows) hold everywhere; ``spread`` sets how far above its group a
-    document may lie; groups of under ``min_group`` documents use wider ones."""
+    document may lie; the limits of a group of ``half_trusted`` documents count
+    as much as those of its language or table."""
 
     min_words: int = 10
     max_repeated: int = 20
     spread: float = 6.0
-    min_group: int = 50
+    half_trusted: int = 50
 
 
 def repeated_words(words: Column) -> Column:
@@ -125,32 +130,52 @@ def measure(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
 def limits(measured: DataFrame, rules: Rules) -> DataFrame:
     """The highest accepted value of each measure per language and source.
 
-    Sketches of the groups are merged upwards; a group's limit comes from the
-    narrowest level with at least ``min_group`` documents."""
+    Sketches of the groups are merged upwards.  A group's limit is a mean of its
+    own, its language's and the table's, each with a weight that grows with the
+    documents it comes from."""
     rated = measured.where(f"n_words >= {rules.min_words}")
     groups = rated.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(f"double({e})")).alias(m) for m, (e, _) in MEASURES.items()]
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-    by_lang = groups.groupBy("lang").agg(*merged)
-    whole = groups.agg(*merged)
-
-    def limit(sketch: Column, least: float) -> Column:
-        at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        return at(0.5) + rules.spread * F.greatest(2 * (at(0.5) - at(0.25)), F.lit(least))
-
-    at_level = lambda level, name: level.select(
-        *[c for c in ("lang", "source") if c in level.columns],
-        F.when(F.col("n") >= (0 if name == "whole" else rules.min_group), F.struct(*[limit(F.col(m), least).alias(m) for m, (_, least) in MEASURES.items()])).alias(name),
+    limits_of = lambda df, name: df.select(
+        *[c for c in ("lang", "source") if c in df.columns],
+        F.struct("n", *[limit(F.col(m), least, rules.spread).alias(m) for m, (_, least) in MEASURES.items()]).alias(name),
     )
-    langs = at_level(by_lang, "by_lang").withColumnRenamed("lang", "lang_")
+    langs = limits_of(groups.groupBy("lang").agg(*merged), "by_lang").withColumnRenamed("lang", "lang_")
     joined = (
-        at_level(groups, "own")
+        limits_of(groups, "own")
         .join(langs, F.col("lang").eqNullSafe(F.col("lang_")), "left")
-        .join(at_level(whole, "whole"), F.lit(True), "left")
+        .join(limits_of(groups.agg(*merged), "whole"), F.lit(True), "left")
     )
-    best = F.coalesce("own", "by_lang", "whole")
-    return joined.select("lang", "source", *[best[m].alias(f"max_{m}") for m in MEASURES])
+
+    def blended(m: str) -> Column:
+        found = F.col("whole")[m]
+        for level in ("by_lang", "own"):
+            trust = F.col(level)["n"] / (F.col(level)["n"] + rules.half_trusted)
+            found = trust * F.col(level)[m] + (1 - trust) * found
+        return found.alias(f"max_{m}")
+
+    return joined.select("lang", "source", *[blended(m) for m in MEASURES])
+
+
+def limit(sketch: Column, least: float, spread: float) -> Column:
+    """The highest accepted value, given the sketch of a group's values.
+
+    Clean texts are the group's lowest values up to the first wide gap between
+    neighbouring quantiles, be they most of the group or few."""
+    quantiles = F.array(*[F.kll_sketch_get_quantile_double(sketch, F.lit(i / STEPS)) for i in range(1, STEPS)])
+
+    def of(q: Column) -> Column:
+        near = lambda a, i: a & (F.get(q, i) - F.get(q, i - 1) <= F.lit(spread * least / 2))
+        first_gap = F.aggregate(
+            F.sequence(F.lit(1), F.lit(STEPS - 2)), F.struct(F.lit(1).alias("n"), F.lit(True).alias("open")),
+            lambda a, i: F.struct((a["n"] + near(a["open"], i).cast("int")).alias("n"), near(a["open"], i).alias("open")), lambda a: a["n"],
+        )
+        at = lambda n, share: F.get(q, F.floor(n * share).cast("int"))
+        return let(first_gap, lambda n: at(n, 0.5) + spread * F.greatest(2 * (at(n, 0.5) - at(n, 0.25)), F.lit(least)))
+
+    return let(quantiles, of)
 
 
 def judge(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:

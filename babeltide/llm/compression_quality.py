@@ -2,6 +2,8 @@
 
 Two zstandard dictionaries are built, one from good and one from bad labelled
 texts.  A document that shrinks more with the good one reads like good text.
+A dictionary helps at the start of a text only, so long texts are compressed in
+pieces, each on its own.
 The difference of both compressed sizes, relative to their sum, is turned into
 a probability by a logistic curve fitted on labelled texts that neither
 dictionary has seen.
@@ -18,6 +20,10 @@ from pyspark.sql import DataFrame
 from babeltide.llm.learning import fit_logistic, labelled_sample, score_rows
 
 
+#: Bytes of a piece, about.
+PIECE = 4000
+
+
 @dataclass(frozen=True)
 class Model:
     """Dictionaries of good and bad text, and the curve's two weights."""
@@ -45,7 +51,9 @@ def sizes_difference(good: bytes, bad: bytes, level: int):
     with_good, with_bad = compressor(good), compressor(bad)
 
     def difference(text: bytes) -> float:
-        a, b = len(with_bad.compress(text)), len(with_good.compress(text))
+        n = max(round(len(text) / PIECE), 1)
+        pieces = [text[len(text) * i // n : len(text) * (i + 1) // n] for i in range(n)]
+        a, b = (sum(len(c.compress(p)) for p in pieces) for c in (with_bad, with_good))
         return (a - b) / (a + b)
 
     return difference
@@ -80,5 +88,6 @@ def fit(df: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 60
 
 def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, score`` per row: how likely the text is good.  Null and empty
-    texts compress to the same size with both dictionaries and score so."""
+    texts compress to the same size with both dictionaries and score so; repeated
+    rows are scored each, and texts of any length whole."""
     return score_rows(df, model.scorer, key, text)

@@ -98,10 +98,10 @@ def _limits(measured: DataFrame, weights: Sequence[float], most: int) -> DataFra
     return limits.alias("limit")
 
 
-def _copies(source: Column, place: Column) -> tuple[Column, Column]:
+def _copies(source: Column, place: Column, most: int) -> tuple[Column, Column]:
     """The condition that joins a row to its source's limits, and the times
     the row is then taken."""
-    copies = F.col("limit.whole") + F.when(place < F.col("limit.below"), 1).otherwise(0)
+    copies = F.least(F.col("limit.whole") + F.when(place < F.col("limit.below"), 1).otherwise(0), F.lit(most))
     return source.eqNullSafe(F.col("limit.source")), copies.cast("int")
 
 
@@ -113,7 +113,7 @@ def plan(
     Null texts have size 0, null sources form one source; an empty table gives
     no rows.  No row is taken more than ``most`` times."""
     measured = stored(measure(df, key, text, source), "mix_sizes")
-    same, copies = _copies(F.col("row.source"), F.col("row.hash"))
+    same, copies = _copies(F.col("row.source"), F.col("row.hash"), most)
     return measured.alias("row").join(_limits(measured, weights, most), same).select(
         "row.key", "row.source", "row.size", "limit.source_size", "limit.target", copies.alias("copies")
     )
@@ -126,7 +126,7 @@ def mixed(
 
     Only the limits, one row per source, are joined to the texts."""
     limits = _limits(stored(measure(df, key, text, source), "mix_sizes"), weights, most)
-    same, copies = _copies(F.col(f"row.`{source}`"), place_of(F.col(f"row.`{key}`"), F.col(f"row.`{text}`")))
+    same, copies = _copies(F.col(f"row.`{source}`"), place_of(F.col(f"row.`{key}`"), F.col(f"row.`{text}`")), most)
     repeats = F.explode(F.array_repeat(F.lit(0), copies))
     joined = df.alias("row").join(limits, same).select("row.*", repeats.alias("mix_repeat"))
     return joined.select(*[joined[i] for i in range(len(df.columns))])

@@ -10,7 +10,7 @@ from babeltide.operators import corpus as corpus_ops
 from babeltide.operators import detector as det
 from babeltide.operators.catalog import LabelSpace
 from babeltide.operators.submissions import latest_bodies
-from babeltide.sources.tables import read_table
+from babeltide.sources.tables import read_table, table_state
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -21,8 +21,8 @@ _LABEL_SPACES: dict[tuple, LabelSpace] = {}
 
 
 def label_space(spark: SparkSession, base: str) -> LabelSpace:
-    """The label space of a table folder, read once per Spark application."""
-    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    """The label space of a table folder, read once while its table stays the same."""
+    key = (spark.sparkContext.applicationId, table_state(spark, base, "lang_catalog"))
     if key not in _LABEL_SPACES:
         _LABEL_SPACES[key] = LabelSpace.from_catalog(table(spark, base, "lang_catalog"))
     return _LABEL_SPACES[key]
@@ -41,8 +41,8 @@ _DETECTORS: dict[tuple, PipelineModel] = {}
 
 
 def stored_detector(spark: SparkSession, base: str, model_id: int) -> PipelineModel:
-    """A stored detector, built once per Spark application and table folder."""
-    key = (spark.sparkContext.applicationId, base.rstrip("/"), model_id)
+    """A stored detector, built once while its tables stay the same."""
+    key = (spark.sparkContext.applicationId, table_state(spark, base, "detectors", "detector_weights"), model_id)
     if key not in _DETECTORS:
         _DETECTORS[key] = det.stored_detector(
             spark, table(spark, base, "detectors"), table(spark, base, "detector_weights"), model_id

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 from babeltide.functions.text import code_points, normalize_channel, sentences
 from babeltide.operators import detector as det
 from babeltide.operators.submissions import utc_day
+from babeltide.operators.text_columns import describe_text
 from babeltide.plans import common
 from babeltide.session import job_path, dataset_key
 
@@ -38,6 +39,11 @@ def tag_table_columns(spark: SparkSession, base: str) -> DataFrame:
     return det.tag(lines, common.stored_detector(spark, base, 1), "text", "lang")
 
 
+def find_text_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Which fields of the submissions hold running text, and in which languages."""
+    return describe_text(common.table(spark, base, "submissions"), common.stored_detector(spark, base, 1))
+
+
 def _test_rows_with_expected(spark: SparkSession, base: str) -> DataFrame:
     space = common.label_space(spark, base)
     test = common.corpus_split(spark, base, "test")

@@ -92,12 +92,10 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every possible secret in the documents and how likely it is real.  The
-    secrets themselves stay out of the result; a digest tells them apart."""
+    secrets themselves stay out of the result, and so do digests, from which
+    short ones could be guessed."""
     found = secrets.scan(documents(spark, tables_dir))
-    return found.select(
-        F.col("key").alias("doc_id"), "word_no", F.sha2("value", 256).alias("value_sha256"), *secrets.FEATURES, "score",
-        (F.col("score") >= 0.5).alias("is_secret"),
-    )
+    return found.select(F.col("key").alias("doc_id"), "word_no", *secrets.FEATURES, "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,14 +18,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from babeltide.llm.shared import WORD, free_name, let, stored
+from babeltide.llm.shared import WORD, free_name, let, numbered, stored
 
 QUOTES = "\"'`"
 #: Names that a credential is assigned to, and the signs that assign it.
-OWNER = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret).?key|credentials?)"
+OWNER = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret).?key|credentials?|bearer)"
 SIGN = "[=:]{1,2}>?"
 GIVEN = f"{OWNER}[{QUOTES}]?{SIGN}"
-LOGIN = r"://[^/:@\s]{0,60}:"
+LOGIN = r"://[^/:@\s]{0,400}:"
+
+#: A web token, and a block with a private key, which spans many words.
+WEB_TOKEN = r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}(?:\.[A-Za-z0-9_-]*)?"
+KEY_BLOCK = r"(?s)-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY-----.*?-----END [A-Z0-9 ]{0,30}PRIVATE KEY-----"
 
 #: A candidate within its word: the password of an address, a value assigned to
 #: a credential's name, an AWS key id, or 16 letters, digits or signs of base64
@@ -35,12 +39,14 @@ CANDIDATE = "|".join([
     f"(?<=[{QUOTES}])(?<={GIVEN}[{QUOTES}])[^{QUOTES}]+",
     rf"(?<=[=:>])(?<={GIVEN})[^{QUOTES},;&{{\[=:>][^{QUOTES},;&]*",
     "(?<![A-Za-z0-9])A[KS]IA[A-Z2-7]{16}(?![A-Za-z0-9])",
+    f"(?<![A-Za-z0-9_.-]){WEB_TOKEN}",
     rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]{{16}})(?![A-Za-z0-9+/_-]*{OWNER}=)[A-Za-z0-9+/_=-]+",
 ])
 #: Texts that may hold one; a name, its sign and the value may be words of their
 #: own.  Signs are rarer than letters, so names are looked for from there.
 SUSPECT = "|".join([
     rf"[=:](?<={OWNER}[{QUOTES}]?\s{{0,99}}[=:])", f"{LOGIN}", "A[KS]IA[A-Z2-7]{16}",
+    WEB_TOKEN, "-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY-----", r"(?i:bearer)\s+[^\s]",
     "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16}",
 ])
 
@@ -63,7 +69,8 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     A word such as a line of packed JSON may hold many candidates; each brings
     only its near surroundings along.  The dictionary is what all texts use:
     runs of three letters or more that are words of their own at least five
-    times."""
+    times.  A block with a private key is one candidate, without ``word_no``.
+    Ordinary words after "secret:" are none."""
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))
     before = lambda w, i: F.right(F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)), F.lit(NEAR))
 
@@ -71,7 +78,8 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         """The word, after the credential's name and sign if these are the words before it."""
         name = F.regexp_replace(F.regexp_extract(before(w, i), rf"{OWNER}[{QUOTES}]?\s?(?:{SIGN})?[{QUOTES}]?$", 0), r"\s", "")
         assigned = F.right(F.get(w, i - 1), F.lit(1)).isin("=", ":", ">", *QUOTES) & name.rlike(f"{SIGN}[{QUOTES}]?$")
-        return F.concat(F.when(assigned | F.left(x, F.lit(1)).isin("=", ":"), name).otherwise(""), x)
+        bearer = F.when(F.get(w, i - 1).rlike("(?i)(?<![a-z])bearer$"), "bearer:").otherwise("")
+        return F.concat(F.when(assigned | F.left(x, F.lit(1)).isin("=", ":"), name).otherwise(bearer), x)
 
     around = lambda w: F.filter(
         F.transform(
@@ -88,7 +96,9 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     part = lambda n, name: F.regexp_extract_all("word", F.lit(IN_WORD), F.lit(n)).alias(name)
     found = found.select("key", "word_no", "before", "after", part(1, "lead"), part(2, "value"), part(3, "trail"))
     found = found.select("key", "word_no", "before", "after", F.explode(F.arrays_zip("lead", "value", "trail")).alias("s"))
-    found = stored(found.select("key", "word_no", "before", "after", "s.*"), "secret_candidates")
+    blocks = suspects.select("key", F.explode(F.regexp_extract_all("text", F.lit(KEY_BLOCK), F.lit(0))).alias("value"))
+    blocks = blocks.selectExpr("key", "int(null) word_no", "'' before", "'' after", "'private_key=' lead", "value", "'' trail")
+    found = stored(found.select("key", "word_no", "before", "after", "s.*").unionByName(blocks), "secret_candidates")
 
     usual = df.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\S)[a-z]{3,}(?!\S)"), F.lit(0))).alias("run"))
     dictionary = usual.groupBy("run").count().where("count >= 5").select("run")
@@ -101,9 +111,10 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     field = F.regexp_extract("lead", "[^,;&]*$", 0)
     name = F.concat_ws(" ", F.when(field == F.col("lead"), F.col("before")), F.concat(field, "value"))
     path = F.concat(F.regexp_extract("lead", f"[^,;{QUOTES}]*$", 0), "value", F.regexp_extract("trail", f"^[^,;{QUOTES}]*", 0))
-    login = F.col("lead").rlike(f"{LOGIN}$") & F.col("trail").startswith("@")
-    prose = F.col("value").rlike(PLAIN) & F.col("lead").rlike(":$") & ~F.col("lead").rlike("(?i)(?:passw(?:or)?d|passphrase|pwd):$")
-    return found.join(covered, "value", "left").select(
+    # of a long user name only the end is in sight
+    login = F.col("lead").rlike(rf"(?:{LOGIN}|^[^/:@\s]{{{NEAR - 1}}}:)$") & F.col("trail").startswith("@")
+    prose = ~login & F.col("value").rlike(PLAIN) & F.col("lead").rlike(":$") & ~F.col("lead").rlike("(?i)(?:passw(?:or)?d|passphrase|pwd):$")
+    return found.join(covered, "value", "left").where(~prose).select(
         "key", "word_no", "value",
         size.alias("size"),
         (F.regexp_count("value", F.lit(CHANGES)) / size).alias("changes"),
@@ -114,7 +125,7 @@ def candidates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         flag(F.coalesce("after", F.lit("")).rlike(NAMES)).alias("named_after"),
         flag(F.concat_ws(" ", "before", "lead").rlike(rf"[=:][\s{QUOTES}]*$") | F.col("value").rlike("[A-Za-z]=[A-Za-z0-9]")).alias("assigned"),
         flag(F.col("lead").rlike(f"[{QUOTES}]$") & F.col("trail").rlike(f"^[{QUOTES}]")).alias("quoted"),
-        flag(login | F.col("lead").rlike(f"{GIVEN}[{QUOTES}]?$") & ~prose).alias("given"),
+        flag(login | F.col("lead").rlike(f"{GIVEN}[{QUOTES}]?$") | F.col("value").rlike(f"^{WEB_TOKEN}$")).alias("given"),
     )
 
 
@@ -167,22 +178,25 @@ def scan(df: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id",
 def redacted(df: DataFrame, mark: str = "[secret]", least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` with every secret in ``text`` replaced by ``mark``; no row goes.
 
+    Secrets are matched to rows by number, so rows may share a key or lack one.
     Long runs of letters and digits are replaced wherever they stand.  Other
     secrets may be common words, and go only where a credential stands."""
-    owner, values = free_name(df, "secret_key"), free_name(df, "secret_values")
-    found = scan(df, key=key, text=text).where(F.col("score") >= least)
+    columns = df.columns
+    df, row = numbered(df, "numbered_texts")
+    owner, values = free_name(df, "secret_row"), free_name(df, "secret_values")
+    found = scan(df, key=row, text=text).where(F.col("score") >= least)
     # longest first, so that no secret is cut by a shorter one inside it
     longest_first = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("n"), F.col("value").alias("v")))))
     of_key = found.groupBy(F.col("key").alias(owner)).agg(longest_first.alias(values))
-    place = rf"(?:(?<={OWNER}[{QUOTES}]?\s{{0,99}}{SIGN}\s{{0,99}}[{QUOTES}]?)|(?<={LOGIN}))"
+    place = rf"(?:(?<={OWNER}[{QUOTES}]?\s{{0,99}}{SIGN}\s{{0,99}}[{QUOTES}]?)|(?<={LOGIN})|(?<=(?i:bearer)\s{{1,99}}))"
     literal = lambda v: F.concat(F.lit(r"\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     in_place = lambda v: F.concat(F.lit("(?="), literal(v), F.lit(")" + place), literal(v))
     plain_mark = F.lit(mark.replace("\\", r"\\").replace("$", r"\$"))
 
     def without(t: Column, s: Column) -> Column:
-        everywhere = s["v"].rlike("^[A-Za-z0-9+/_=-]{16,}$")
+        everywhere = s["v"].rlike("^(?:[A-Za-z0-9+/_=-]{16,}$|eyJ.*[.]|-----BEGIN )")
         return F.when(everywhere, F.replace(t, s["v"], F.lit(mark))).otherwise(F.regexp_replace(t, in_place(s["v"]), plain_mark))
 
     clean: Column = F.aggregate(F.col(values), F.col(text), without)
-    joined = df.join(of_key, F.col(key).eqNullSafe(F.col(owner)), "left")
-    return joined.withColumn(text, F.when(F.col(values).isNull(), F.col(text)).otherwise(clean)).select(*df.columns)
+    joined = df.join(of_key, F.col(row) == F.col(owner), "left")
+    return joined.withColumn(text, F.when(F.col(values).isNull(), F.col(text)).otherwise(clean)).select(*columns)

@@ -14,6 +14,7 @@ out as pairs of blocks of bounded size, so none of it has to fit one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -33,8 +34,8 @@ class Filters:
     """``blocks`` blocks with ``each`` directions make ``each ** blocks``
     filters; a random vector passes ``passed`` of them on average.  The more
     pass, the fewer close pairs are missed; the more filters there are, the
-    smaller is each bucket, so ``each`` should grow with the table.  A vector
-    that lies in fewer than ``fewest`` caps takes its nearest ones."""
+    smaller is each bucket.  A vector that lies in fewer than ``fewest`` caps
+    takes its nearest ones."""
 
     blocks: int = 2
     each: int = 64
@@ -42,6 +43,14 @@ class Filters:
     fewest: int = 12
     seed: int = 5
 
+    @classmethod
+    def for_group(cls, vectors: int, bucket: int = 250) -> Filters:
+        """Filters that ``bucket`` of so many random vectors pass each, so that
+        a vector meets about as many others however many there are."""
+        filters = max(vectors * cls.passed / bucket, cls.each**cls.blocks)
+        blocks = 2 if filters <= 1 << 14 else 3 if filters <= 1 << 24 else 4
+        return cls(blocks, math.ceil(filters ** (1 / blocks)))
+
     def directions(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The rotation, and the unit directions of every block."""
         rng = np.random.default_rng(self.seed)
@@ -70,10 +79,14 @@ class Filters:
         few = np.flatnonzero(np.bincount(row, minlength=len(vectors)) < self.fewest)
         if not len(few):
             return row, found
-        every = np.zeros((len(few), 1))
+        # the nearest caps of all are among those of each block's nearest directions
+        every, nearest = np.zeros((len(few), 1)), np.zeros((len(few), 1), np.int64)
         for block in scores:
-            every = (every[:, :, None] + block[few][:, None, :]).reshape(len(few), -1)
-        nearest = np.argpartition(-every, self.fewest - 1, axis=1)[:, : self.fewest]
+            top = np.argpartition(-block[few], self.fewest - 1, axis=1)[:, : self.fewest]
+            sums = (every[:, :, None] + np.take_along_axis(block[few], top, 1)[:, None, :]).reshape(len(few), -1)
+            named = (nearest[:, :, None] * self.each + top[:, None, :]).reshape(len(few), -1)
+            best = np.argpartition(-sums, self.fewest - 1, axis=1)[:, : self.fewest]
+            every, nearest = np.take_along_axis(sums, best, 1), np.take_along_axis(named, best, 1)
         enough = ~np.isin(row, few)
         return np.append(row[enough], np.repeat(few, self.fewest)), np.append(found[enough], nearest.ravel())
 
@@ -149,16 +162,19 @@ def close_pairs(vectors: DataFrame, least: float, filters: Filters = Filters(),
 
 
 def groups(
-    df: DataFrame, least: float = 0.93, filters: Filters = Filters(), key: str = "vec_id", vector: str = "embedding", label: str = "label"
+    df: DataFrame, least: float = 0.93, filters: Filters | None = None, key: str = "vec_id", vector: str = "embedding", label: str = "label"
 ) -> DataFrame:
     """``key, n_links, component`` for every row of ``df``.
 
     Vectors link when labels are equal and their cosine is ``least`` or more.
+    The number of filters follows from the largest label, unless it is given.
     Null, empty and zero vectors, those with null or non-finite numbers and
     those without a label link with nothing; so do vectors of other lengths.
     Keys are whole numbers and name one row each; repeated rows stay and count
     as links of each other."""
     vectors = stored(distinct_vectors(df, key, vector, label), "vectors")
+    if filters is None:
+        filters = Filters.for_group(vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0)
     pairs = stored(close_pairs(vectors, least, filters), "vector_pairs")
     both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
     counted = both.join(vectors.select(F.col("id").alias("other"), "copies"), "other").groupBy("id").agg(F.sum("copies").alias("others"))

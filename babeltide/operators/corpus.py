@@ -29,9 +29,13 @@ def shard_alignment(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
     Line numbers within a shard are unique, so ``count == max`` together with
     ``min == 1`` means the lines are exactly 1..n."""
-    t = _line_stats(texts, "text")
-    lab = _line_stats(labels, "label")
-    both = t.join(lab, "shard", "full_outer")
+    return alignment_of(_line_stats(texts, "text"), _line_stats(labels, "label"))
+
+
+def alignment_of(text_stats: DataFrame, label_stats: DataFrame) -> DataFrame:
+    """:func:`shard_alignment` from the count and the least and greatest number
+    of each shard's lines."""
+    both = text_stats.join(label_stats, "shard", "full_outer")
     n_text = F.coalesce(F.col("n_text"), F.lit(0))
     n_label = F.coalesce(F.col("n_label"), F.lit(0))
     aligned = (

@@ -194,3 +194,28 @@ def test_labels_may_land_after_their_texts(spark, sf0001, tmp_path):
     batch = prepare_corpus(spark, sf0001, out=str(tmp_path / "corpus"))
     assert early < batch.count()
     assert sorted(late.collect()) == sorted(batch.collect())
+
+
+def test_a_new_shard_causes_no_read_of_earlier_lines(spark, tmp_path):
+    """Made-up shards; the lines of the first are made unreadable on purpose once it is paired."""
+    from babeltide.streaming import corpus as stream
+
+    texts, labels, pairs = (str(tmp_path / n) for n in ("texts", "labels", "pairs"))
+
+    def land(number, shard, n, first=1):
+        rows = [(shard, i, f"line {i}", "eng") for i in range(first, n + 1)]
+        df = spark.createDataFrame(rows, "shard string, line_no long, text string, label string")
+        stream.take_lines(df.select("shard", "line_no", "text"), number, stream.LINE_TEXTS_SCHEMA, texts)
+        stream.take_lines(df.select("shard", "line_no", "label"), number, stream.LINE_LABELS_SCHEMA, labels)
+        found = stream.pair_complete_shards(spark, texts, labels, pairs).groupBy("shard").count().collect()
+        return {r["shard"]: r["count"] for r in found}
+
+    assert land(0, "train-001-001", 5) == {"train-001-001": 5}
+    assert land(1, "train-001-001", 8, first=6) == {"train-001-001": 8}
+    for path, _, names in os.walk(tmp_path):
+        if "/lines/" in path:
+            for name in names:
+                if name.endswith(".parquet"):
+                    with open(os.path.join(path, name), "wb") as file:
+                        file.write(b"made unreadable on purpose")
+    assert land(2, "test-001-002", 4) == {"train-001-001": 8, "test-001-002": 4}

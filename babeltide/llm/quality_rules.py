@@ -5,10 +5,11 @@ repeated lines and repeated five-word windows.  A fixed limit fits one kind of
 text only, so each adaptive measure is summarised by a mergeable quantile
 sketch (KLL) per language and source, and a document fails where it lies far
 above what the clean part of its group is used to: above the median plus
-``spread`` times the distance between the quartiles.  Junk lies above clean
-text in every measure and would raise its own limit.  So the clean part ends at
-the first wide gap between quantiles, and the distance is taken as twice the one
-from the lower quartile to the median.  The sketches of groups are merged for
+``spread`` times the distance between the quartiles, which is taken as twice the
+one from the lower quartile to the median.  Rates of symbols and repeated lines
+are lowest in clean text, so there the clean part ends at the first wide gap
+between quantiles, and junk can't raise its own limit.  Long words are judged
+last, by what passes the other rules.  The sketches of groups are merged for
 their language and the whole table, whose limits count the more, the fewer
 documents a group has.
 """
@@ -24,18 +25,16 @@ from pyspark.sql import functions as F
 from babeltide.llm.shared import WORD, free_name, let, numbered, stored
 
 WINDOW = 5
-#: Parts into which the quantiles of a sketch cut a group.
-STEPS = 40
+#: Parts into which the quantiles of a sketch cut a group, and the fewest of them that are clean.
+STEPS, CLEAN = 40, 3
 SYMBOLS = r"[#*$%&|<>]"
 
 #: Adaptive measures: how each follows from the counts, and the least distance
 #: between quartiles.  Clean text hardly varies in some measures, and without
 #: this least distance any small difference would be an outlier.
-MEASURES = {
-    "word_length": ("word_chars / n_words", 0.3),
-    "symbol_rate": ("n_symbols / n_words", 0.02),
-    "line_repeat_rate": ("n_dup_lines / n_lines", 0.08),
-}
+RATES = {"symbol_rate": ("n_symbols / n_words", 0.02), "line_repeat_rate": ("n_dup_lines / n_lines", 0.08)}
+LENGTHS = {"word_length": ("word_chars / n_words", 0.3)}
+MEASURES = LENGTHS | RATES
 
 
 @dataclass(frozen=True)
@@ -127,7 +126,7 @@ def measure(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     return counted.select("key", "lang", "source", *[F.col(f"c.{path}").alias(n) for n, path in COUNTS.items()])
 
 
-def limits(measured: DataFrame, rules: Rules) -> DataFrame:
+def limits(measured: DataFrame, rules: Rules, measures: dict) -> DataFrame:
     """The highest accepted value of each measure per language and source.
 
     Sketches of the groups are merged upwards.  A group's limit is a mean of its
@@ -135,12 +134,12 @@ def limits(measured: DataFrame, rules: Rules) -> DataFrame:
     documents it comes from."""
     rated = measured.where(f"n_words >= {rules.min_words}")
     groups = rated.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(f"double({e})")).alias(m) for m, (e, _) in MEASURES.items()]
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(f"double({e})")).alias(m) for m, (e, _) in measures.items()]
     )
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in measures]]
     limits_of = lambda df, name: df.select(
         *[c for c in ("lang", "source") if c in df.columns],
-        F.struct("n", *[limit(F.col(m), least, rules.spread).alias(m) for m, (_, least) in MEASURES.items()]).alias(name),
+        F.struct("n", *[limit(F.col(m), least, rules.spread, m in RATES).alias(m) for m, (_, least) in measures.items()]).alias(name),
     )
     langs = limits_of(groups.groupBy("lang").agg(*merged), "by_lang").withColumnRenamed("lang", "lang_")
     joined = (
@@ -156,18 +155,18 @@ def limits(measured: DataFrame, rules: Rules) -> DataFrame:
             found = trust * F.col(level)[m] + (1 - trust) * found
         return found.alias(f"max_{m}")
 
-    return joined.select("lang", "source", *[blended(m) for m in MEASURES])
+    return joined.select("lang", "source", *[blended(m) for m in measures])
 
 
-def limit(sketch: Column, least: float, spread: float) -> Column:
+def limit(sketch: Column, least: float, spread: float, lowest: bool) -> Column:
     """The highest accepted value, given the sketch of a group's values.
 
-    Clean texts are the group's lowest values up to the first wide gap between
-    neighbouring quantiles, be they most of the group or few."""
+    If clean texts have the ``lowest``, they reach up to the first wide gap
+    between neighbouring quantiles, be they most of the group or few."""
     quantiles = F.array(*[F.kll_sketch_get_quantile_double(sketch, F.lit(i / STEPS)) for i in range(1, STEPS)])
 
     def of(q: Column) -> Column:
-        near = lambda a, i: a & (F.get(q, i) - F.get(q, i - 1) <= F.lit(spread * least / 2))
+        near = lambda a, i: a & ((i < CLEAN) | F.lit(not lowest) | (F.get(q, i) - F.get(q, i - 1) <= F.lit(spread * least / 2)))
         first_gap = F.aggregate(
             F.sequence(F.lit(1), F.lit(STEPS - 2)), F.struct(F.lit(1).alias("n"), F.lit(True).alias("open")),
             lambda a, i: F.struct((a["n"] + near(a["open"], i).cast("int")).alias("n"), near(a["open"], i).alias("open")), lambda a: a["n"],
@@ -183,11 +182,14 @@ def judge(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     A document without words fails.  Documents whose group has no limits (all
     of the group's texts are too short) fail by ``min_words`` anyway."""
-    bounds = limits(measured, rules).withColumnsRenamed({"lang": "lang_", "source": "source_"})
-    same = F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_"))
+    judged, within = measured, F.lit(True)
+    for measures in (RATES, LENGTHS):
+        bounds = limits(judged.where(within), rules, measures).withColumnsRenamed({"lang": "lang_", "source": "source_"})
+        same = F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_"))
+        judged = judged.join(bounds, same, "left").drop("lang_", "source_")
+        within = reduce(lambda a, b: a & b, [F.expr(f"{e} <= max_{m}") for m, (e, _) in measures.items()], within)
     failed = f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeated} * n_words"
-    within = reduce(lambda a, b: a & b, [F.expr(f"{e} <= max_{m}") for m, (e, _) in MEASURES.items()])
-    judged = measured.join(bounds, same, "left").drop("lang_", "source_").withColumn("base_failed", F.expr(failed))
+    judged = judged.withColumn("base_failed", F.expr(failed))
     return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.coalesce(within, F.lit(True))))
 
 

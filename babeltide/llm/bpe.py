@@ -89,8 +89,10 @@ class Codec:
         return sides[0]
 
     def _pieces(self, text: str) -> list[str]:
-        """The stretches of a plain word that the vocabulary sees as units, in
-        its byte letters where these differ from the text."""
+        """The stretches of a word that the vocabulary sees as units, in its byte
+        letters where these differ from the text."""
+        if not text.isascii() and max(text) >= PLAIN:
+            return [m for m, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(text))]
         text = text.lower()
         pieces = [text] if text.isalpha() else self.split.findall(text)
         if text.isascii():
@@ -102,7 +104,8 @@ class Codec:
         pieces, sizes, plain = [], [], []
         for word in words:
             text = word.decode("utf-8")
-            if (not text.isascii() and max(text) >= PLAIN) or self.special(text):
+            whole = len(text) <= self.part
+            if self.special(text) or (whole and not text.isascii() and max(text) >= PLAIN):
                 self.memo[word] = packed(self.whole.encode(text, add_special_tokens=False).ids)
                 continue
             found = self._pieces(text)

@@ -8,7 +8,7 @@ rejected whole and never paired partly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from babeltide.functions.text import drop_trailing_cr, strip_controls
@@ -16,11 +16,12 @@ from babeltide.functions.text import drop_trailing_cr, strip_controls
 CORPUS_COLUMNS = ["split", "shard", "line_no", "sentence", "label"]
 
 
-def _line_stats(lines: DataFrame, prefix: str) -> DataFrame:
+def _line_stats(lines: DataFrame, prefix: str, *more: Column) -> DataFrame:
     return lines.groupBy("shard").agg(
         F.count(F.lit(1)).alias(f"n_{prefix}"),
         F.min("line_no").alias(f"min_{prefix}"),
         F.max("line_no").alias(f"max_{prefix}"),
+        *more,
     )
 
 
@@ -32,9 +33,9 @@ def shard_alignment(texts: DataFrame, labels: DataFrame) -> DataFrame:
     return alignment_of(_line_stats(texts, "text"), _line_stats(labels, "label"))
 
 
-def alignment_of(text_stats: DataFrame, label_stats: DataFrame) -> DataFrame:
+def alignment_of(text_stats: DataFrame, label_stats: DataFrame, counts: tuple[str, ...] = ()) -> DataFrame:
     """:func:`shard_alignment` from the count and the least and greatest number
-    of each shard's lines."""
+    of each shard's lines.  Further ``counts`` among them are kept, 0 for none."""
     both = text_stats.join(label_stats, "shard", "full_outer")
     n_text = F.coalesce(F.col("n_text"), F.lit(0))
     n_label = F.coalesce(F.col("n_label"), F.lit(0))
@@ -51,32 +52,17 @@ def alignment_of(text_stats: DataFrame, label_stats: DataFrame) -> DataFrame:
         n_text.alias("n_text"),
         n_label.alias("n_label"),
         F.coalesce(aligned, F.lit(False)).alias("aligned"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
     )
 
 
 def alignment_report(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """Per shard: line counts, alignment, empty lines, CRLF endings, blank labels."""
-    text_quality = texts.groupBy("shard").agg(
-        F.count_if(drop_trailing_cr("text") == "").alias("n_empty_text"),
-        F.count_if(F.col("text").endswith("\r")).alias("n_crlf"),
-    )
-    label_quality = labels.groupBy("shard").agg(
-        F.count_if(strip_controls("label") == "").alias("n_blank_label")
-    )
-    return (
-        shard_alignment(texts, labels)
-        .join(text_quality, "shard", "left")
-        .join(label_quality, "shard", "left")
-        .select(
-            "shard",
-            F.col("n_text").cast("bigint"),
-            F.col("n_label").cast("bigint"),
-            "aligned",
-            F.coalesce("n_empty_text", F.lit(0)).cast("bigint").alias("n_empty_text"),
-            F.coalesce("n_crlf", F.lit(0)).cast("bigint").alias("n_crlf"),
-            F.coalesce("n_blank_label", F.lit(0)).cast("bigint").alias("n_blank_label"),
-        )
+    text_stats = _line_stats(
+        texts, "text", F.count_if(drop_trailing_cr("text") == "").alias("n_empty_text"), F.count_if(F.col("text").endswith("\r")).alias("n_crlf")
     )
+    label_stats = _line_stats(labels, "label", F.count_if(strip_controls("label") == "").alias("n_blank_label"))
+    return alignment_of(text_stats, label_stats, ("n_empty_text", "n_crlf", "n_blank_label"))
 
 
 def pair_lines(texts: DataFrame, labels: DataFrame, alignment: DataFrame | None = None) -> DataFrame:

@@ -162,7 +162,8 @@ def _map(df: DataFrame, spec: str, column: str, kind: str, schema: str, row) ->
 
 
 def encode(df: DataFrame, spec: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, ids`` for every row; null and empty texts have no ids."""
+    """``key, ids`` for every row; null and empty texts have no ids.  Repeated
+    rows are encoded each, and texts of any length whole."""
     row = lambda own, x: (np.frombuffer(own.encode(x), "<u4").astype("i4"),)
     return _map(df.select(key, text), spec, text, "binary", "ids array<int>", row)
 

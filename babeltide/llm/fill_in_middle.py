@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from babeltide.llm.text_blocks import IN_WORD, binary, edges, map_blocks, per_text
+from babeltide.llm.text_blocks import IN_WORD, binary, edges, map_blocks
 
 PREFIX, SUFFIX, MIDDLE = MARKS = [np.frombuffer(m, np.uint8) for m in (b"<P>", b"<S>", b"<M>")]
 #: Bytes whose distances are worked out at a time.

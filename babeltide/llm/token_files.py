@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from babeltide.llm.shared import stored
-from babeltide.llm.text_blocks import IN_WORD, edges, map_blocks, per_text
+from babeltide.llm.text_blocks import IN_WORD, edges, map_blocks
 
 #: Begins a frame that decoders skip; its size follows.
 SKIPPED = 0x184D2A5E

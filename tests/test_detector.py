@@ -109,3 +109,13 @@ def test_tagging_adds_no_shuffle_and_no_python(spark, sf0001):
         .executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_filters_on_the_language_do_not_repeat_detection(spark, sf0001):
+    evaluated = lambda df: df._jdf.queryExecution().executedPlan().toString().count("UDF(")
+    lines = common.table(spark, sf0001, "line_texts")
+    tagged = det.tag(lines, common.stored_detector(spark, sf0001, 1), "text")
+    some = spark.createDataFrame([("deu",), ("fra",)], "lang string")
+    chosen = tagged.where("lang <> 'eng'").join(F.broadcast(some), "lang", "left_semi")
+    assert evaluated(chosen) == evaluated(tagged)
+    assert chosen.count() == sum(r["lang"] in ("deu", "fra") for r in tagged.collect())

@@ -102,7 +102,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document under a model of six sevenths of them."""
     docs = documents(spark, tables_dir)
     tested = held_out(F.col("doc_id"), 7, 2)
-    scores = suffix_tree_lm.score(docs, docs.where(~tested))
+    scores = suffix_tree_lm.score_all(docs, ~tested)
     renamed = scores.withColumnRenamed("key", "doc_id")
     return renamed.select("doc_id", tested.alias("held_out"), *scores.columns[1:])
 

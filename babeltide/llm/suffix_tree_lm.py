@@ -7,237 +7,380 @@ enough for a test are candidates, and one is retained only if what follows it
 diverges from what follows its own shorter suffix.  Next-word distributions are
 smoothed towards that of the suffix.
 
-The tree grows with the corpus, so it is a table.  Words and contexts go by
-64-bit hashes.  What a context changes in the probability of the next word is
-stored as a summand, so a text's score is the sum over its runs of words that
-the table holds, which takes one join and no search for the longest context.
+The tree grows with the corpus, so it is never held as a whole.  All contexts
+that end in the same word form one branch.  Every place in the texts is dealt
+once, to the branch of the word before it; there the branch is grown, and what
+it changes in the probabilities of the texts goes back to them as sums.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from babeltide.llm.shared import stored
+from babeltide.llm.text_blocks import IN_WORD, blocks, edges, per_text
 
 #: Longest context in words.
 DEPTH = 3
-#: Words worked on at a time, and counts held before they are passed on.
-BLOCK, HELD = 1 << 20, 1_000_000
-#: A run's hash is that of the run without its last word, turned by so many bits, xor the last word's.
-TURN = 21
-#: Bits of a hash that find its place among the 64-bit numbers of a filter.
-PLACES = 21
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
-
-
-def count_words(df: DataFrame, text: str = "text") -> DataFrame:
-    """``word, n``: how often each word occurs in ``df``."""
+#: Capital letters A-Z become small ones.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+#: No word holds white space.
+START, END = (int(np.uint64(xxhash.xxh64_intdigest(w, 42)).astype(np.int64)) for w in (b" ", b"\n"))
+
+
+def _stream(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each distinct word of a block; its texts as numbers of these
+    words, one after another with their starts and ends; and where each begins."""
+    inside = IN_WORD[data]
+    begins, ends = edges(inside, at)
+    offsets = np.concatenate([[0], np.cumsum(ends - begins)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[data[inside]])])
+    coded = words.dictionary_encode()
+    hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
+    sizes = per_text(begins, at) + 2
+    until = np.cumsum(sizes)
+    stream, is_word = np.full(until[-1], len(hashes)), np.ones(until[-1], bool)
+    is_word[until - sizes] = is_word[until - 1] = False
+    stream[until - 1] += 1
+    stream[is_word] = coded.indices.to_numpy()
+    return np.append(hashes, [START, END]), stream, until - sizes
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word, n, places``: how often each word, by its hash, occurs in texts
+    that are ``learned`` from, and in all."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        give = lambda: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
         for part in parts:
-            for x in part.column(0):
-                found.update(words_of(x.as_py()))
-                if len(found) >= HELD:
-                    yield give()
-                    found.clear()
-        yield give()
-
-    counted = df.select(F.col(text).cast("binary")).mapInArrow(batches, "word binary, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class Hashes(dict):
-    """The hash of each word, as Spark's ``xxhash64`` gives it."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= HELD:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word, 42)
-        return found
-
-
-#: No word holds white space.
-START, END = (int(np.uint64(Hashes()[w]).astype(np.int64)) for w in (b" ", b"\n"))
-
+            for rows, data, at in blocks(part.column("text")):
+                hashes, stream, first = _stream(data, at)
+                learned = part.column("learned").to_numpy(zero_copy_only=False)[rows]
+                sizes = np.diff(np.append(first, len(stream)))
+                n, places = (np.bincount(x, minlength=len(hashes)) for x in (stream[np.repeat(learned, sizes)], stream))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, n, places)], ["word", "n", "places"])
+
+    counted = texts.select("text", "learned").mapInArrow(batches, "word long, n long, places long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("places").alias("places"))
+
+
+@dataclass
+class Words:
+    """Words that occur ``floor`` times or more, the most frequent first, and
+    what is known of the whole corpus.  Other words are looked up.  The places
+    after the first ``split`` words lie in several branches each."""
+
+    hashes: np.ndarray
+    times: np.ndarray
+    floor: int
+    total: int
+    aside: float
+    branches: int
+    kinds: int
+    split: int
+
+    @cached_property
+    def ordered(self) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(self.hashes)
+        return self.hashes[order], order
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, or -1."""
+        ordered, order = self.ordered
+        if not len(order):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(ordered, hashes), len(order) - 1)
+        return np.where(ordered[at] == hashes, order[at], -1)
+
+    def root(self, n: np.ndarray) -> np.ndarray:
+        """The probability of words that occur ``n`` times; a part of each count
+        is set aside for words never seen."""
+        if not self.total:
+            return np.full(len(n), 0.5)
+        return np.where(n > 0, n - self.aside, self.aside * self.kinds) / self.total
+
+
+def known_words(counts: DataFrame, most: int, size: int) -> Words:
+    """At most ``most`` words, and branches for ``size`` places each."""
+    is_word = F.col("word") != START
+    total, kinds, once, places = counts.where(is_word).agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0),
+        F.count_if((F.col("n") == 1) & (F.col("word") != END)), F.coalesce(F.sum("places"), F.lit(0)),
+    ).first()
+    floor = 1
+    if kinds > most:
+        of = counts.where("n > 0").groupBy("n").agg(F.count("*").alias("kinds")).toArrow().sort_by([("n", "descending")])
+        fits = np.cumsum(of.column("kinds").to_numpy()) <= most
+        floor = int(of.column("n").to_numpy()[~fits][0]) + 1
+    found = counts.where(F.col("n") >= floor).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    aside = min(max(once, 1) / kinds, 0.75) if kinds else 0.0
+    n = found.column("n").to_numpy()
+    return Words(found.column("word").to_numpy(), n, floor, total, aside, places // size + 1, kinds, int((n > size).sum()))
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of 32-bit numbers, compressed byte by byte."""
+    rows = np.stack([c.astype("<i4", copy=False) for c in columns])
+    return zstandard.compress(rows.view(np.uint8).reshape(len(rows), -1, 4).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpacked(data: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    planes = planes.reshape(columns, 4, len(planes) // columns // 4).transpose(0, 2, 1)
+    return np.array(planes, order="C").view("<i4")[:, :, 0]
+
+
+class Block:
+    """A block of texts and where its places go."""
+
+    def __init__(self, words: Words, least: int, data: np.ndarray, at: np.ndarray):
+        self.hashes, self.stream, self.first = _stream(data, at)
+        self.words, self.number = words, words.find(self.hashes)
+        listed = self.number >= 0
+        self.n = np.where(listed, words.times[self.number] if len(words.times) else 0, 0)
+        self.rare = ~listed & (words.floor > 1)
+        self.split = listed & (self.number < words.split)
+        #: Whether a word can end a context.
+        self.may_end = np.where(self.rare, words.floor - 1, self.n) >= least
+        self.sizes = np.diff(np.append(self.first, len(self.stream)))
+        self.text = np.repeat(np.arange(len(self.first)), self.sizes)
+        self.inner = np.ones(len(self.stream), bool)
+        self.inner[self.first] = False
+
+    def places(self, last: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """Places whose last word is in ``last`` or whose own is in ``own``, the
+        words before each, nearest first, or -1 from where they make no
+        difference, and the branch of each place."""
+        place = np.flatnonzero(self.inner)
+        place = place[last[self.stream[place - 1]] | own[self.stream[place]]]
+        since, before, use = place - self.first[self.text[place]], [], np.ones(len(place), bool)
+        for k in range(1, DEPTH + 1):
+            word = self.stream[place - np.minimum(k, since)]
+            use = use & (since >= k) & self.may_end[word]
+            before.append(np.where(use, word, -1))
+        own_hash = self.hashes[self.stream[place]]
+        further = np.where(before[1] >= 0, self.hashes[before[1]], own_hash)
+        nearest = self.hashes[before[0]]
+        goal = np.where(before[0] < 0, own_hash, np.where(self.split[before[0]], nearest ^ (further << 1), nearest)).view(np.uint64)
+        return place, before, ((goal >> np.uint64(20)) % np.uint64(self.words.branches)).astype(np.int64)
+
+
+def deal(texts: DataFrame, words: Words, least: int) -> DataFrame:
+    """``block, branch, places, rare, texts``: the places of each block of texts by branch.
+
+    ``places`` are the three words before each place, nearest first, its own
+    word, and its text's number in the block, doubled, plus one if it is learned
+    from.  Words are numbers in ``words``; -2 and below are places in ``rare``,
+    and -1 is a word that makes no difference.  Places after a very frequent
+    word are dealt on by the word before that.  One row per block
+    holds its ``texts`` with their sums over single words."""
+    kind = texts.schema["key"].dataType.simpleString()
+    sums = "n_tokens: long, n_known: long, base: double, root: double"
+    schema = StructType.fromDDL(f"block long, branch int, places binary, rare array<long>, texts array<struct<key: {kind}, scored: boolean, {sums}>>")
+    arrow = to_arrow_schema(schema)
+
+    def rows_of(own: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        block = Block(words, least, data, at)
+        hashes, stream, text, n, rare = block.hashes, block.stream, block.text, block.n, block.rare
+        total = lambda x: np.add.reduceat(np.where(block.inner, np.where(rare, 0, x)[stream], 0), block.first)
+        made = [own.column("key"), own.column("scored"), pa.array(block.sizes - 1), *map(pa.array, (total(n > 0), total(np.log10(n + 1.0)), total(np.log10(words.root(n)))))]
+        in_block = pa.StructArray.from_arrays(made, fields=list(arrow.field("texts").type.value_type))
+
+        learned = own.column("learned").to_numpy(zero_copy_only=False)
+        place, before, branch = block.places(block.may_end, rare)
+        code = np.append(np.where(rare, -2 - np.arange(len(hashes)), block.number), -1)
+        before = [code[b] for b in before]
+        order = np.argsort(branch << 42 | (before[0] & 0x3FFFFF) << 20 | before[1] & 0xFFFFF, kind="stable")
+        columns = np.stack([*before, code[stream[place]], text[place] * 2 + learned[text[place]]])[:, order]
+        cuts = np.flatnonzero(np.diff(branch[order], prepend=-1))
+        found = []
+        for a, b in zip(cuts, [*cuts[1:], len(order)]):
+            mine = columns[:, a:b]
+            codes = mine[: DEPTH + 1]
+            odd = codes < -1
+            used, now = np.unique(codes[odd], return_inverse=True)
+            codes[odd] = -2 - now
+            unlisted = hashes[-2 - used]
+            found.append((int(branch[order[a]]), _packed(*mine), unlisted))
+        found = found or [(0, _packed(*columns), [])]
+        blank = pa.nulls(len(found) - 1, arrow.field("texts").type)
+        held = pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), in_block).cast(arrow.field("texts").type)
+        number = np.full(len(found), own.column("row")[0].as_py())
+        given = [pa.array(x, t) for x, t in zip((number, *zip(*found)), arrow.types)]
+        return pa.RecordBatch.from_arrays([*given, pa.concat_arrays([held, blank])], schema=arrow)
 
-def _stream(texts: list[list[bytes]], hashes: Hashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the texts one after another, and each one's place in its text."""
-    start, end = hashes[b" "], hashes[b"\n"]
-    stream = np.array([h for t in texts for h in (start, *[hashes[w] for w in t], end)], np.uint64)
-    sizes = np.array([len(t) + 2 for t in texts])
-    return stream, np.arange(len(stream)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
-def _longer(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (runs << np.uint64(TURN) | runs >> np.uint64(64 - TURN)) ^ words
-
-
-def longer(run: str, word: str) -> Column:
-    """The hash of ``run`` with ``word`` after it."""
-    return F.shiftleft(run, TURN).bitwiseOR(F.shiftrightunsigned(run, 64 - TURN)).bitwiseXOR(F.col(word))
-
-
-def _before(stream: np.ndarray, k: int) -> np.ndarray:
-    """The run of ``k`` words before each place; those that reach into an earlier text mean nothing."""
-    runs = np.zeros(len(stream), np.uint64)
-    for i in range(k, 0, -1):
-        runs = _longer(runs, np.roll(stream, i))
-    return runs
-
-
-def filter_of(df: DataFrame, column: str) -> np.ndarray:
-    """A filter of fixed size that passes every hash in ``column``, and few
-    others unless there are very many.  It only saves work: what it lets pass
-    still meets a join."""
-    place, bit = F.shiftrightunsigned(column, 64 - PLACES).cast("int"), F.expr(f"shiftleft(1L, int({column} & 63))")
-    found = df.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << PLACES, np.uint64)
-    bits[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return bits
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for rows, data, at in blocks(part.column("text")):
+                yield rows_of(part.slice(rows.start, rows.stop - rows.start), data, at)
 
+    return texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(batches, schema)
 
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return (bits[hashes >> np.uint64(64 - PLACES)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The hash of two words in a row."""
+    return (first << 21 | (first.view(np.uint64) >> np.uint64(43)).view(np.int64)) ^ second
 
-def count_following(df: DataFrame, k: int, wanted: np.ndarray, text: str = "text") -> DataFrame:
-    """``context, next, times``: how often each word follows each ``k`` words that pass the filter ``wanted``."""
 
-    def count(texts: list[list[bytes]], hashes: Hashes) -> pa.RecordBatch:
-        stream, at = _stream(texts, hashes)
-        context = _before(stream, k)
-        use = np.flatnonzero((at >= k) & _passes(wanted, context))
-        context, following = context[use], stream[use]
-        _, first, times = np.unique(_longer(context, following), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (context[first], following[first], times)], ["context", "next", "times"])
+def look_up(texts: DataFrame, words: Words, least: int) -> DataFrame:
+    """``branch, run, n``: how often words that are not in ``words`` occur, and
+    each word after one whose places are split, for the branches that need it."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, waiting, size = Hashes(), [], 0
         for part in parts:
-            for x in part.column(0):
-                waiting.append(words_of(x.as_py()))
-                size += len(waiting[-1]) + 2
-                if size >= BLOCK:
-                    yield count(waiting, hashes)
-                    waiting, size = [], 0
-        if waiting:
-            yield count(waiting, hashes)
-
-    counted = df.select(F.col(text).cast("binary")).mapInArrow(batches, "context long, next long, times long")
-    return counted.groupBy("context", "next").agg(F.sum("times").alias("times"))
-
-
-def grow(training: DataFrame, roots: DataFrame, ends: int, text: str = "text", least: int = 50, divergence: float = 20.0, smoothing: float = 20.0) -> tuple[DataFrame, DataFrame]:
-    """The tree, as ``run, weight`` for runs of two words or more, and for single words.
-
-    ``roots(next, n, p)`` are the words and the end with their counts and
-    probabilities.  A context is tested if it occurs ``least`` times, whatever
-    the size of the corpus.  It is retained if its count times its divergence
-    (in nats) from its suffix exceeds the number of words seen after it, which
-    chance alone comes near, by ``divergence``, or if a longer retained context
-    needs it."""
-    start = training.sparkSession.range(1).select(F.lit(START).alias("context"), F.lit(ends).cast("long").alias("n"))
-    contexts = roots.where(F.col("next") != END).select(F.col("next").alias("context"), "n").union(start).withColumn("shorter", F.lit(0).cast("long"))
-    shorter = roots.select(F.lit(0).cast("long").alias("shorter"), "next", F.col("p").alias("p_shorter"))
-    levels = []
-    for k in range(1, DEPTH + 1):
-        contexts = stored(contexts.where(F.col("n") >= least), "contexts")
-        seen = count_following(training, k, filter_of(contexts, "context"), text).join(contexts, "context").join(shorter, ["shorter", "next"])
-        level = stored(seen.withColumn("p", (F.col("times") + smoothing * F.col("p_shorter")) / (F.col("n") + smoothing)), "following")
-        levels.append((contexts, level))
-        contexts = level.where((F.col("times") >= least) & (F.col("next") != END)).select(
-            longer("context", "next").alias("context"), F.col("times").alias("n"), longer("shorter", "next").alias("shorter")
-        )
-        shorter = level.select(F.col("context").alias("shorter"), "next", F.col("p").alias("p_shorter"))
-
-    # a word not seen after a context has its probability after the suffix times this
-    unseen = F.log10(smoothing / (F.col("n") + smoothing))
-    needed, weights = None, []
-    for contexts, level in reversed(levels):
-        apart = F.sum(F.col("times") * F.log(F.col("times") / F.col("n") / F.col("p_shorter"))) - F.count("*")
-        kept = level.groupBy("context").agg(apart.alias("apart")).where(F.col("apart") >= divergence).select("context")
-        kept = stored(contexts.join(kept if needed is None else kept.union(needed), "context", "left_semi"), "retained_contexts")
-        needed = kept.select(F.col("shorter").alias("context"))
-        gain = F.log10("p") - F.log10("p_shorter") - unseen
-        weights.append(level.join(kept.select("context"), "context", "left_semi").select(longer("context", "next").alias("run"), gain.alias("weight")))
-        weights.append(kept.select(F.col("context").alias("run"), unseen.alias("weight")))
-    single = weights.pop()
-    return stored(reduce(DataFrame.union, weights), "suffix_tree"), single
-
-
-def score(df: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", least: int = 50, common: float = 5e-6) -> DataFrame:
+            for rows, data, at in blocks(part.column("text")):
+                block = Block(words, least, data, at)
+                learned = part.column("learned").to_numpy(zero_copy_only=False)[rows]
+                place, before, branch = block.places(block.split, block.rare)
+                own, n = block.hashes[block.stream[place]], learned[block.text[place]].astype(np.int64)
+                rare, split = block.rare[block.stream[place]], (before[0] >= 0) & block.split[before[0]]
+                run = np.concatenate([own[rare], _pair(block.hashes[before[0][split]], own[split])])
+                found = pa.table({"branch": np.append(branch[rare], branch[split]).astype(np.int32), "run": run, "n": np.append(n[rare], n[split])})
+                found = found.group_by(["branch", "run"], use_threads=False).aggregate([("n", "sum")])
+                yield from found.select(["branch", "run", "n_sum"]).rename_columns(["branch", "run", "n"]).to_batches()
+
+    asked = texts.select("text", "learned").mapInArrow(batches, "branch int, run long, n long")
+    found = asked.groupBy("run").agg(F.sum("n").alias("n"), F.collect_set("branch").alias("branches"))
+    return found.select(F.explode("branches").alias("branch"), "run", "n")
+
+
+def grow(before: list[np.ndarray], word: np.ndarray, p: np.ndarray, learned: np.ndarray, often: np.ndarray, n_often: np.ndarray, times_often: np.ndarray, least: int, divergence: float, smoothing: float) -> np.ndarray:
+    """Grow one branch of the tree from its places, and return how many times
+    likelier than by itself (``p``) the branch makes the word of each place.
+
+    A context is tested if it occurs ``least`` times, whatever the size of the
+    corpus.  It is retained if its count times its divergence (in nats) from its
+    suffix exceeds the number of words seen after it, which chance alone comes
+    near, by ``divergence``, or if a longer retained context needs it.  Places
+    marked ``often`` follow a word whose places lie in several branches: its
+    counts are given, and it is always retained."""
+    at, context, run = np.arange(len(word)), np.zeros(len(word), np.int64), word.astype(np.int64)
+    ratio, levels = np.ones(len(word)), []
+    _, run = np.unique(run, return_inverse=True)
+    for k, earlier in enumerate(before):
+        use = earlier[at] != -1
+        at, context, run = at[use], context[use], run[use]
+        wider = earlier[at].astype(np.int64) << 32
+        _, context = np.unique(wider | context, return_inverse=True)
+        _, run = np.unique(wider | run, return_inverse=True)
+        n, times = np.bincount(context, learned[at])[context], np.bincount(run, learned[at])[run]
+        if k == 0:
+            n, times = np.where(often[at], n_often[at], n), np.where(often[at], times_often[at], times)
+        use = n >= least
+        at, context, run, n, times = at[use], context[use], run[use], n[use], times[use]
+        if not len(at):
+            break
+        seen = learned[at]
+        apart = np.bincount(context[seen], np.log(times[seen] / n[seen] / (p[at] * ratio[at])[seen]), context.max() + 1)
+        _, one = np.unique(run[seen], return_index=True)
+        kept = apart - np.bincount(context[seen][one], minlength=len(apart)) >= divergence
+        if k == 0:
+            kept[context[often[at]]] = True
+        ratio[at] = (times / p[at] + smoothing * ratio[at]) / (n + smoothing)
+        levels.append((at, context, kept, ratio[at]))
+    needed, found = np.zeros(len(word), bool), np.ones(len(word))
+    for at, context, kept, _ in reversed(levels):
+        kept[context[needed[at]]] = True
+        needed[at] = kept[context]
+    for at, context, kept, likelier in levels:
+        found[at[kept[context]]] = likelier[kept[context]]
+    return found
+
+
+def score_marked(texts: DataFrame, least: int = 50, divergence: float = 20.0, smoothing: float = 20.0, most: int = 2_000_000, size: int = 1 << 20) -> DataFrame:
+    """As ``score``, for the rows of ``key, text, learned, scored`` marked so."""
+    texts = texts.select("key", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), "learned", "scored")
+    words = known_words(stored(count_words(texts), "corpus_words"), most, size)
+    dealt = deal(texts, words, least)
+    if words.floor > 1 or words.split:
+        looked_up = look_up(texts, words, least)
+    else:
+        looked_up = texts.sparkSession.createDataFrame([], "branch int, run long, n long")
+    grown = StructType([*StructType.fromDDL("block long, sums binary, rare binary"), dealt.schema["texts"]])
+    scores = StructType([texts.schema["key"], *StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double, scored boolean")])
+    grown_arrow, scores_arrow = to_arrow_schema(grown), to_arrow_schema(scores)
+
+    def weigh(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        pieces = [_unpacked(x.as_py(), DEPTH + 2) for x in rows.column("places")]
+        sizes = [x.shape[1] for x in pieces]
+        if words.floor > 1:  # rare words get numbers after those of the others
+            unlisted = [np.array(x.as_py() or [], np.int64) for x in rows.column("rare")]
+            every = np.unique(np.concatenate(unlisted)) if unlisted else np.zeros(0, np.int64)
+            for piece, own in zip(pieces, unlisted):
+                codes = piece[: DEPTH + 1]
+                codes[codes < -1] = len(words.hashes) + np.searchsorted(every, own)[-2 - codes[codes < -1]]
+        else:
+            every = np.zeros(0, np.int64)
+        *before, word, text = np.concatenate([*pieces, np.zeros((DEPTH + 2, 0), np.int32)], axis=1)
+        counts = counts.sort_by("run")
+        runs, n_runs = np.append(counts.column("run").to_numpy(), 0), np.append(counts.column("n").to_numpy(), 0)
+
+        def looked(run: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(runs[:-1], run)
+            return np.where(runs[at] == run, n_runs[at], 0)
+
+        hashes, times = np.concatenate([words.hashes, every, [0]]), np.concatenate([words.times, looked(every), [0]])
+        often = (before[0] >= 0) & (before[0] < words.split)
+        n_often, times_often = np.where(often, times[before[0]], 0), np.zeros(len(word), np.int64)
+        times_often[often] = looked(_pair(hashes[before[0][often]], hashes[word[often]]))
+        n = times[word]
+        gain = np.log10(grow(before, word, words.root(n), (text & 1).astype(bool), often, n_often, times_often, least, divergence, smoothing))
+        made, until = [], np.cumsum([0, *sizes])
+        for a, b in zip(until[:-1], until[1:]):
+            of, at = np.unique(text[a:b] >> 1, return_inverse=True)
+            odd = word[a:b] >= len(words.hashes)
+            made.append((_packed(of, np.bincount(at, gain[a:b], len(of)).astype("<f4").view("<i4")), _packed((text[a:b] >> 1)[odd], np.minimum(n[a:b][odd], 2**31 - 1))))
+        sums = [pa.array([m[i] for m in made], pa.binary()) for i in (0, 1)]
+        return pa.Table.from_arrays([rows.column("block"), *sums, rows.column("texts")], schema=grown_arrow)
+
+    bare = replace(words, hashes=words.hashes[:0], times=words.times[:0])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        own = pa.concat_arrays([x.flatten() for x in rows.column("texts").chunks])
+        key, scored, n_tokens, n_known, base, root = own.flatten()
+        n_known, base, root = (np.array(x) for x in (n_known, base, root))
+        for sums, rare in zip(rows.column("sums"), rows.column("rare")):
+            of, gain = _unpacked(sums.as_py(), 2)
+            root[of] += np.ascontiguousarray(gain).view("<f4")
+            of, n = _unpacked(rare.as_py(), 2)
+            for total, x in ((n_known, n > 0), (base, np.log10(n + 1.0)), (root, np.log10(bare.root(n)))):
+                np.add.at(total, of, x)
+        base -= n_tokens.to_numpy() * np.log10(bare.total + bare.kinds + 1)
+        found = [key, n_tokens, n_known, np.full(len(own), bare.total), base, root, scored]
+        return pa.Table.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in found], schema=scores_arrow)
+
+    sums = dealt.groupBy("branch").cogroup(looked_up.groupBy("branch")).applyInArrow(weigh, grown)
+    return sums.groupBy("block").applyInArrow(add_up, scores).where("scored").drop("scored")
+
+
+def score_all(df: DataFrame, learned: Column, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """As ``score``, for every row of ``df``, learned from those where ``learned`` is true."""
+    marks = F.coalesce(learned, F.lit(False)).alias("learned"), F.lit(True).alias("scored")
+    return score_marked(df.select(F.col(key).alias("key"), F.col(text).alias("text"), *marks), **settings)
+
+
+def score(df: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """``key, n_tokens, n_known, train_tokens, base_score, score`` per row of
     ``df``, learned from the texts of ``training``.
 
-    Contexts that occur ``least`` times can enter the tree.  Words that make up
-    ``common`` of the corpus, at most ``1 / common`` of them, travel with the
-    scoring function; the counts of all rarer ones are joined.  Part of each
-    word's count is set aside for words never seen.  Null and empty texts
+    Contexts that occur ``least`` times can enter the tree.  The ``most`` frequent
+    words travel with the functions; the counts of all rarer ones are looked up.
+    A branch of the tree is grown from about ``size`` places at a time.  Part of
+    each word's count is set aside for words never seen.  Null and empty texts
     consist of their end only; repeated rows are scored each; without training
     rows every word is unknown and as likely as the end."""
-    counts = stored(count_words(training, text), "corpus_words")
-    ends = training.count()
-    n_words, n_types, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    n, v = n_words + ends, n_types + (ends > 0)
-    aside = min(max(once, 1) / v, 0.75) if v else 0.0
-    unknown = float(np.log10(aside * v / n)) if n else float(np.log10(0.5))
-    end = float(np.log10((ends - aside) / n)) if n else unknown
-
-    of_end = df.sparkSession.range(1).select(F.lit(END).alias("next"), F.lit(ends).cast("long").alias("n")).where("n > 0")
-    roots = counts.select(F.xxhash64("word").alias("next"), "n").union(of_end).withColumn("p", (F.col("n") - aside) / max(n, 1))
-    tree, single = grow(training, roots, ends, text, least)
-    single = stored(single, "single_words")
-    end += sum(r["weight"] for r in single.where(F.col("run") == START).collect())
-    root = F.log10((F.col("n") - aside) / max(n, 1)) + F.coalesce("weight", F.lit(0.0))
-    counts = stored(counts.join(single, F.xxhash64("word") == F.col("run"), "left").select("word", "n", root.alias("root")), "word_weights")
-    usual = counts.where(F.col("n") >= max(common * n, 1)).toArrow()
-    # the last place of each table is for words that are not usual
-    base = np.append(np.log10(usual.column("n").to_numpy().astype(float) + 1), 0)
-    roots_of = np.append(usual.column("root").to_numpy(), 0)
-    place = {w: i for i, w in enumerate(usual.column("word").to_pylist())}
-    in_tree = filter_of(tree, "run")
-    columns = ["key", "n_words", "usual_base", "usual_root", "others", "runs"]
-
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
-        for part in parts:
-            made = []
-            for x in part.column(1):
-                text_words = words_of(x.as_py())
-                at = np.array([place.get(w, -1) for w in text_words], np.int64)
-                others = [text_words[i] for i in np.flatnonzero(at < 0)]
-                stream, _ = _stream([text_words], hashes)
-                runs = np.concatenate([_longer(_before(stream, k), stream)[k:] for k in range(1, DEPTH + 1)])
-                made.append((len(at), base[at].sum(), roots_of[at].sum(), others, runs[_passes(in_tree, runs)].view(np.int64)))
-            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([part.column(0), *[pa.array([m[i] for m in made], k) for i, k in enumerate(kinds)]], columns)
-
-    rows = df.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.mapInArrow(batches, f"key {kind}, n_words long, usual_base double, usual_root double, others array<binary>, runs array<long>")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text_scores")
-    known = scored.select("row", F.explode("others").alias("word")).join(counts, "word")
-    summed = known.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("other_base"), F.sum("root").alias("other_root"), F.count("*").alias("n_other"))
-    found = scored.select("row", F.explode("runs").alias("run")).join(tree, "run").groupBy("row").agg(F.sum("weight").alias("in_context"))
-    tokens, none = F.col("n_words") + 1, F.lit(0)
-    n_other, n_unknown = F.coalesce("n_other", none), F.size("others") - F.coalesce("n_other", none)
-    return scored.drop("runs").join(summed, "row", "left").join(found, "row", "left").select(
-        "key", tokens.alias("n_tokens"),
-        (F.col("n_words") - F.size("others") + n_other + int(ends > 0)).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("usual_base") + F.coalesce("other_base", none) + float(np.log10(ends + 1)) - tokens * float(np.log10(n + v + 1))).alias("base_score"),
-        (F.col("usual_root") + F.coalesce("other_root", none) + n_unknown * unknown + end + F.coalesce("in_context", none)).alias("score"),
-    )
+    mark = lambda learned: (F.lit(learned).alias("learned"), F.lit(not learned).alias("scored"))
+    rows = df.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), *mark(False))
+    seen = training.select(F.lit(None).cast(rows.schema["key"].dataType).alias("key"), F.col(text).cast("binary").alias("text"), *mark(True))
+    return score_marked(rows.union(seen), **settings)

@@ -340,7 +340,8 @@ def score_marked(texts: DataFrame, least: int = 50, divergence: float = 20.0, sm
         for a, b in zip(until[:-1], until[1:]):
             of, at = np.unique(text[a:b] >> 1, return_inverse=True)
             odd = word[a:b] >= len(words.hashes)
-            made.append((_packed(of, np.bincount(at, gain[a:b], len(of)).astype("<f4").view("<i4")), _packed((text[a:b] >> 1)[odd], np.minimum(n[a:b][odd], 2**31 - 1))))
+            halves = np.bincount(at, gain[a:b], len(of)).astype("<f8").view("<i4").reshape(-1, 2).T  # of each double
+            made.append((_packed(of, *halves), _packed((text[a:b] >> 1)[odd], np.minimum(n[a:b][odd], 2**31 - 1))))
         sums = [pa.array([m[i] for m in made], pa.binary()) for i in (0, 1)]
         return pa.Table.from_arrays([rows.column("block"), *sums, rows.column("texts")], schema=grown_arrow)
 
@@ -351,8 +352,8 @@ def score_marked(texts: DataFrame, least: int = 50, divergence: float = 20.0, sm
         key, scored, n_tokens, n_known, base, root = own.flatten()
         n_known, base, root = (np.array(x) for x in (n_known, base, root))
         for sums, rare in zip(rows.column("sums"), rows.column("rare")):
-            of, gain = _unpacked(sums.as_py(), 2)
-            root[of] += np.ascontiguousarray(gain).view("<f4")
+            of, *halves = _unpacked(sums.as_py(), 3)
+            root[of] += np.stack(halves, axis=1).view("<f8")[:, 0]
             of, n = _unpacked(rare.as_py(), 2)
             for total, x in ((n_known, n > 0), (base, np.log10(n + 1.0)), (root, np.log10(bare.root(n)))):
                 np.add.at(total, of, x)
